@@ -23,37 +23,49 @@ from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk
 WINDOW_SECONDS = 300
 
 
-def chunked_running_max(
+def chunked_running(
     df: DataFrame,
     partition_cols: list[str],
-    order_col: str,
+    order_cols: list[str],
     value_col: str,
     out_col: str,
+    how: str = "max",
     chunk_col: str = CHUNK,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Running max of value_col per partition_cols in order_col order.
+    """Running max or sum of value_col per partition_cols in order_cols order.
 
-    inclusive=True takes rows with order at or before the current one;
-    inclusive=False only strictly earlier rows.  Rows must carry chunk_col,
-    a non-decreasing function of order_col.
+    inclusive=True covers rows up to and including the current one,
+    inclusive=False only earlier rows.  Order keys must be unique within a
+    partition, and chunk_col a non-decreasing function of them.  Each task
+    holds one chunk; earlier chunks enter through a small per-chunk table.
     """
+    agg = {"max": F.max, "sum": F.sum}[how]
     keys = [*partition_cols, chunk_col]
-    w = Window.partitionBy(*keys).orderBy(order_col)
-    frame = (
-        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        if inclusive
-        else w.rangeBetween(Window.unboundedPreceding, -1)
-    )
-    within = df.withColumn("_run_max", F.max(value_col).over(frame))
-    chunk_max = df.groupBy(*keys).agg(F.max(value_col).alias("_chunk_max"))
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    within = df.withColumn("_run", agg(value_col).over(frame))
+    per_chunk = df.groupBy(*keys).agg(agg(value_col).alias("_chunk_agg"))
     earlier = Window.partitionBy(*partition_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
-    prev = chunk_max.select(*keys, F.max("_chunk_max").over(earlier).alias("_prev_max"))
-    return (
-        within.join(prev, keys, "left")
-        .withColumn(out_col, F.greatest(F.col("_run_max"), F.col("_prev_max")))
-        .drop("_run_max", "_prev_max")
-    )
+    prev = per_chunk.select(*keys, agg("_chunk_agg").over(earlier).alias("_prev"))
+    joined = within.join(prev, keys, "left")
+    if how == "max":
+        combined = F.greatest(F.col("_run"), F.col("_prev"))
+    else:
+        combined = F.coalesce(F.col("_run"), F.lit(0)) + F.coalesce(F.col("_prev"), F.lit(0))
+    return joined.withColumn(out_col, combined).drop("_run", "_prev")
+
+
+def chunked_running_max(
+    df: DataFrame,
+    partition_cols: list[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    chunk_col: str = CHUNK,
+    inclusive: bool = True,
+) -> DataFrame:
+    return chunked_running(df, partition_cols, [order_col], value_col, out_col, "max", chunk_col, inclusive)
 
 
 def mark_late(

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow import schemas
 from tickflow.operators import decode as D
+from tickflow.operators import diagnostics as G
 from tickflow.operators import lateness as L
 from tickflow.operators import summary as S
+from tickflow.operators.positions import distinct_positions
 from tickflow.sources.tables import read_log, table_path
 from tickflow.sources.workspace import materialize
 
@@ -22,13 +25,17 @@ def tick_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.decode_tick_log(tick_log(spark, base_dir))
+    """Every distinct tick-log record, decoded, without the raw value; checkpointed."""
+    return materialize(D.decode_tick_log(tick_log(spark, base_dir)).drop("value"))
 
 
-def marked_ticks(spark: SparkSession, base_dir: str, size_seconds: int = L.WINDOW_SECONDS) -> DataFrame:
+def marked_ticks(
+    spark: SparkSession, base_dir: str, size_seconds: int = L.WINDOW_SECONDS, decoded: DataFrame | None = None
+) -> DataFrame:
     """Keyed ticks with their window, stream time and late flag."""
-    keyed = materialize(D.keyed_ticks(decoded_ticks(spark, base_dir)))
-    return L.mark_late(keyed, size_seconds)
+    if decoded is None:
+        decoded = decoded_ticks(spark, base_dir)
+    return L.mark_late(D.keyed_ticks(decoded), size_seconds)
 
 
 def tick_log_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,8 +47,6 @@ def tick_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_tick_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tickflow import schemas
-
     return marked_ticks(spark, base_dir).select(*schemas.LATE_COLUMNS)
 
 
@@ -71,3 +76,45 @@ def window_summary_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_summary_quote_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.window_summary_quote_time(tick_log_to_table(spark, base_dir))
+
+
+# Window summaries for one time range, with lateness judged over the whole log.
+BACKFILL_START = "2026-03-02 14:30:00"
+BACKFILL_END = "2026-03-02 21:00:00"
+
+
+def window_summary_backfill(
+    spark: SparkSession, base_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END
+) -> DataFrame:
+    """window_summary rows with window_start in [start, end), identical to a full run.
+
+    The range filter applies after lateness: stream time depends on records
+    outside the range, so the log is never cut to the range first.
+    """
+    return S.in_time_range(S.window_summary(marked_ticks(spark, base_dir)), start, end)
+
+
+def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.late_tick_report(marked_ticks(spark, base_dir))
+
+
+def tick_drop_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = decoded_ticks(spark, base_dir)
+    return G.tick_drop_accounting(tick_log(spark, base_dir), decoded, marked_ticks(spark, base_dir, decoded=decoded))
+
+
+def payload_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.payload_key_mismatch(tick_log_to_table(spark, base_dir))
+
+
+def repeated_tick_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.repeated_tick_payloads(distinct_positions(tick_log(spark, base_dir)))
+
+
+def tick_log_partition_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = tick_log(spark, base_dir)
+    return G.tick_log_partition_stats(log, distinct_positions(log.select("key", "log_partition", "log_offset")))
+
+
+def quote_delay_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.quote_delay_percentiles(tick_log_to_table(spark, base_dir))
