@@ -14,12 +14,20 @@ from pyspark.sql import types as T
 from tickflow import schemas
 
 
+def stream_path(path: str) -> str:
+    """A glob matching exactly `path`, so a landed file or folder can feed a file stream."""
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, streaming: bool, **options) -> DataFrame:
     if streaming:
         reader = spark.readStream.schema(schema)
         for k, v in options.items():
             reader = reader.option(k, v)
-        return reader.parquet(path)
+        return reader.parquet(stream_path(path))
     return spark.read.schema(schema).parquet(path)
 
 
