@@ -7,7 +7,7 @@ stays visible and strict typing rules can be checked without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.timecols import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, iso_with_zone_to_ts
@@ -15,6 +15,41 @@ from tickflow.functions.timecols import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, is
 ABSENT, NULL, INTEGER, NUMBER, TEXT, OTHER = "absent", "null", "integer", "number", "text", "other"
 
 
+def with_parsed_fields(df: DataFrame, value_col: str, fields: list[str], prefix: str = "_f") -> DataFrame:
+    """Parse a JSON payload once and add, per field, its VARIANT and JSON kind.
+
+    Adds {prefix}_obj (one JSON object?), {prefix}_keys (top-level names),
+    {prefix}_{field} (VARIANT) and {prefix}_{field}_kind.  Each step is its
+    own projection, so the parse is not repeated for every derived column.
+    """
+    value = F.col(value_col)
+    parsed = df.withColumn(f"{prefix}_keys", F.json_object_keys(value)).withColumn(
+        f"{prefix}_j", variant_struct(value, fields)
+    )
+    parsed = parsed.select(
+        "*",
+        (F.col(f"{prefix}_keys").isNotNull() & value.rlike(r"\}\s*$")).alias(f"{prefix}_obj"),
+        *[F.col(f"{prefix}_j")[f].alias(f"{prefix}_{f}") for f in fields],
+    ).drop(f"{prefix}_j")
+    typed = parsed.select("*", *[F.schema_of_variant(f"{prefix}_{f}").alias(f"{prefix}_{f}_type") for f in fields])
+    return typed.select(
+        *[c for c in typed.columns if not c.endswith("_type")],
+        *[kind_of_type(F.col(f"{prefix}_{f}_type")).alias(f"{prefix}_{f}_kind") for f in fields],
+    )
+
+
+def drop_parsed(df: DataFrame, prefix: str = "_f") -> DataFrame:
+    """Drop the parse helpers and fence the decoded columns.
+
+    A filter on a decoded column (reason IS NULL, say) would otherwise be
+    pushed below the projections with the JSON parse inlined into it, and the
+    payload parsed twice.  Passing the row through a one-element inline()
+    keeps filters above the parse.
+    """
+    kept = [c for c in df.columns if not c.startswith(f"{prefix}_")]
+    return df.select(F.inline(F.array(F.struct(*kept))))
+
+
 def variant_struct(value: Column, fields: list[str]) -> Column:
     """Parse a JSON object into a struct holding each named field as VARIANT."""
     schema = ", ".join(f"`{f}` variant" for f in fields)
@@ -23,9 +58,13 @@ def variant_struct(value: Column, fields: list[str]) -> Column:
 
 def json_kind(v: Column) -> Column:
     """The JSON kind of a VARIANT field: absent, null, integer, number, text or other."""
-    s = F.schema_of_variant(v)
+    return kind_of_type(F.schema_of_variant(v))
+
+
+def kind_of_type(s: Column) -> Column:
+    """JSON kind from the type name schema_of_variant gives (null: field absent)."""
     return (
-        F.when(v.isNull(), F.lit(ABSENT))
+        F.when(s.isNull(), F.lit(ABSENT))
         .when(s == "VOID", F.lit(NULL))
         .when(s == "BIGINT", F.lit(INTEGER))
         .when(s.startswith("DECIMAL") | (s == "DOUBLE"), F.lit(NUMBER))

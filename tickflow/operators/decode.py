@@ -16,7 +16,7 @@ kept with its raw value and the first reason that applies:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -26,34 +26,38 @@ from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, distinct_pos
 REASON = "reason"
 
 
-def tick_payload_columns(value: Column) -> dict[str, Column]:
-    """Columns symbol, price, volume, quote_ts and reason decoded from a tick payload."""
-    keys = F.json_object_keys(value)
-    j = J.variant_struct(value, schemas.TICK_FIELDS)
-    sym, price, vol, ts = j["symbol"], j["price"], j["volume"], j["timestamp"]
-    k_sym, k_price, k_vol, k_ts = J.json_kind(sym), J.json_kind(price), J.json_kind(vol), J.json_kind(ts)
+def with_tick_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add symbol, price, volume, quote_ts and reason decoded from a tick payload."""
+    p = J.with_parsed_fields(df, value_col, schemas.TICK_FIELDS)
+    value = F.col(value_col)
     known = F.array(*[F.lit(f) for f in schemas.TICK_FIELDS])
+    keys = F.col("_f_keys")
+    kind = {f: F.col(f"_f_{f}_kind") for f in schemas.TICK_FIELDS}
+    ts = F.col("_f_timestamp")
+    p = p.withColumn("_f_quote_ts", J.flexible_time(ts, kind["timestamp"]))
     types_ok = (
-        k_sym.isin(J.ABSENT, J.NULL, J.TEXT)
-        & k_price.isin(J.ABSENT, J.INTEGER, J.NUMBER)
-        & k_vol.isin(J.ABSENT, J.INTEGER)
-        & J.flexible_time_ok(ts, k_ts)
+        kind["symbol"].isin(J.ABSENT, J.NULL, J.TEXT)
+        & kind["price"].isin(J.ABSENT, J.INTEGER, J.NUMBER)
+        & kind["volume"].isin(J.ABSENT, J.INTEGER)
+        & (kind["timestamp"].isin(J.ABSENT, J.NULL) | F.col("_f_quote_ts").isNotNull())
     )
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~F.coalesce(J.is_json_object(value), F.lit(False)), F.lit("not_json_object"))
+        .when(~F.coalesce(F.col("_f_obj"), F.lit(False)), F.lit("not_json_object"))
         .when(F.size(F.array_except(keys, known)) > 0, F.lit("unknown_field"))
         .when(F.size(keys) != F.size(F.array_distinct(keys)), F.lit("bad_type"))
         .when(~types_ok, F.lit("bad_type"))
     )
-    good = reason.isNull()
-    return {
-        "symbol": F.when(good, J.as_text(sym)),
-        "price": F.when(good, F.coalesce(J.as_double(price), F.lit(0.0))),
-        "volume": F.when(good, F.coalesce(J.as_long(vol), F.lit(0).cast("bigint"))),
-        "quote_ts": F.when(good, J.flexible_time(ts, k_ts)),
-        REASON: reason,
-    }
+    p = p.withColumn(REASON, reason)
+    good = F.col(REASON).isNull()
+    p = p.select(
+        "*",
+        F.when(good, J.as_text(F.col("_f_symbol"))).alias("symbol"),
+        F.when(good, F.coalesce(J.as_double(F.col("_f_price")), F.lit(0.0))).alias("price"),
+        F.when(good, F.coalesce(J.as_long(F.col("_f_volume")), F.lit(0).cast("bigint"))).alias("volume"),
+        F.when(good, F.col("_f_quote_ts")).alias("quote_ts"),
+    )
+    return J.drop_parsed(p)
 
 
 def decode_tick_log(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
@@ -62,20 +66,9 @@ def decode_tick_log(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> Dat
     reason is null for good records.  The result keeps the helper column
     _chunk and is partitioned by (log_partition, _chunk).
     """
-    positions = distinct_positions(log, chunk_size)
-    cols = tick_payload_columns(F.col("value"))
-    return positions.select(
-        "key",
-        "value",
-        cols["symbol"].alias("symbol"),
-        cols["price"].alias("price"),
-        cols["volume"].alias("volume"),
-        cols["quote_ts"].alias("quote_ts"),
-        "log_partition",
-        "log_offset",
-        "record_ts",
-        CHUNK,
-        cols[REASON].alias(REASON),
+    decoded = with_tick_payload(distinct_positions(log, chunk_size))
+    return decoded.select(
+        "key", "value", "symbol", "price", "volume", "quote_ts", "log_partition", "log_offset", "record_ts", CHUNK, REASON
     )
 
 

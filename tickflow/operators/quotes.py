@@ -42,12 +42,13 @@ def decode_quotes(responses: DataFrame, watchlist: DataFrame, log_partitions: in
     watched = small_side(watchlist.select(F.col("symbol").alias("_w")).distinct())
     joined = distinct.join(watched, distinct["symbol"] == watched["_w"], "left")
     body = F.col("body")
-    j = J.variant_struct(body, QUOTE_FIELDS)
-    kc, kv, kt = J.json_kind(j["c"]), J.json_kind(j["v"]), J.json_kind(j["t"])
-    t = J.as_long(j["t"])
+    p = J.with_parsed_fields(joined, "body", QUOTE_FIELDS)
+    kc, kv, kt = F.col("_f_c_kind"), F.col("_f_v_kind"), F.col("_f_t_kind")
+    p = p.withColumn("_f_t_long", J.as_long(F.col("_f_t")))
+    t = F.col("_f_t_long")
     t_ok = kt.isin(J.ABSENT, J.NULL) | ((kt == J.INTEGER) & t.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS))
     body_ok = (
-        F.coalesce(J.is_json_object(body), F.lit(False))
+        F.coalesce(F.col("_f_obj"), F.lit(False))
         & kc.isin(J.ABSENT, J.NULL, J.INTEGER, J.NUMBER)
         & kv.isin(J.ABSENT, J.NULL, J.INTEGER)
         & t_ok
@@ -59,11 +60,12 @@ def decode_quotes(responses: DataFrame, watchlist: DataFrame, log_partitions: in
         .when(body.isNull() | (F.regexp_replace(body, r"\s", "") == ""), F.lit("empty_body"))
         .when(~body_ok, F.lit("unreadable_body"))
     )
-    ok = reason.isNull()
-    price = F.coalesce(J.as_double(j["c"]), F.lit(0.0))
-    volume = F.coalesce(J.as_long(j["v"]), F.lit(0).cast("bigint"))
+    p = p.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    price = F.coalesce(J.as_double(F.col("_f_c")), F.lit(0.0))
+    volume = F.coalesce(J.as_long(F.col("_f_v")), F.lit(0).cast("bigint"))
     quote_ts = F.timestamp_seconds(F.coalesce(t, F.lit(0).cast("bigint")))
-    return joined.select(
+    decoded = p.select(
         "seq",
         "symbol",
         "status",
@@ -71,8 +73,10 @@ def decode_quotes(responses: DataFrame, watchlist: DataFrame, log_partitions: in
         F.when(ok, price).alias("price"),
         F.when(ok, volume).alias("volume"),
         F.when(ok, quote_ts).alias("quote_ts"),
-        reason.alias("reason"),
-    ).withColumn("log_partition", log_partition_of(F.col("symbol"), log_partitions))
+        "reason",
+        log_partition_of(F.col("symbol"), log_partitions).alias("log_partition"),
+    )
+    return J.drop_parsed(decoded)
 
 
 def quotes_to_ticks(decoded: DataFrame) -> DataFrame:

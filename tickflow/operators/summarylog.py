@@ -28,38 +28,44 @@ UPDATE_CHUNK_MICROS = 1 * MICROS
 def decode_summary_log(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Every distinct summary-log record with decoded fields and a reason (null when readable)."""
     positions = distinct_positions(log, chunk_size).drop(CHUNK)
+    p = J.with_parsed_fields(positions, "value", schemas.SUMMARY_FIELDS)
     value = F.col("value")
-    j = J.variant_struct(value, schemas.SUMMARY_FIELDS)
-    k = {f: J.json_kind(j[f]) for f in schemas.SUMMARY_FIELDS}
+    k = {f: F.col(f"_f_{f}_kind") for f in schemas.SUMMARY_FIELDS}
+    v = {f: F.col(f"_f_{f}") for f in schemas.SUMMARY_FIELDS}
+    p = p.withColumn("_f_ws", J.flexible_time(v["windowStart"], k["windowStart"])).withColumn(
+        "_f_we", J.flexible_time(v["windowEnd"], k["windowEnd"])
+    )
     types_ok = (
         k["symbol"].isin(J.ABSENT, J.NULL, J.TEXT)
         & k["averagePrice"].isin(J.ABSENT, J.NULL, J.INTEGER, J.NUMBER)
         & k["totalVolume"].isin(J.ABSENT, J.NULL, J.INTEGER)
         & k["count"].isin(J.ABSENT, J.NULL, J.INTEGER)
-        & J.flexible_time_ok(j["windowStart"], k["windowStart"])
-        & J.flexible_time_ok(j["windowEnd"], k["windowEnd"])
+        & (k["windowStart"].isin(J.ABSENT, J.NULL) | F.col("_f_ws").isNotNull())
+        & (k["windowEnd"].isin(J.ABSENT, J.NULL) | F.col("_f_we").isNotNull())
     )
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~F.coalesce(J.is_json_object(value), F.lit(False)), F.lit("not_json_object"))
+        .when(~F.coalesce(F.col("_f_obj"), F.lit(False)), F.lit("not_json_object"))
         .when(~types_ok, F.lit("bad_type"))
     )
-    ok = reason.isNull()
+    p = p.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
     zero = F.lit(0).cast("bigint")
-    return positions.select(
+    decoded = p.select(
         "key",
-        F.when(ok, J.as_text(j["symbol"])).alias("symbol"),
-        F.when(ok, F.coalesce(J.as_double(j["averagePrice"]), F.lit(0.0))).alias("average_price"),
-        F.when(ok, F.coalesce(J.as_long(j["totalVolume"]), zero)).alias("total_volume"),
-        F.when(ok, F.coalesce(J.as_long(j["count"]), zero)).alias("tick_count"),
-        F.when(ok, J.flexible_time(j["windowStart"], k["windowStart"])).alias("window_start"),
-        F.when(ok, J.flexible_time(j["windowEnd"], k["windowEnd"])).alias("window_end"),
+        F.when(ok, J.as_text(v["symbol"])).alias("symbol"),
+        F.when(ok, F.coalesce(J.as_double(v["averagePrice"]), F.lit(0.0))).alias("average_price"),
+        F.when(ok, F.coalesce(J.as_long(v["totalVolume"]), zero)).alias("total_volume"),
+        F.when(ok, F.coalesce(J.as_long(v["count"]), zero)).alias("tick_count"),
+        F.when(ok, F.col("_f_ws")).alias("window_start"),
+        F.when(ok, F.col("_f_we")).alias("window_end"),
         "log_partition",
         "log_offset",
         "record_ts",
         "value",
-        reason.alias("reason"),
+        "reason",
     )
+    return J.drop_parsed(decoded)
 
 
 def summary_table(decoded: DataFrame) -> DataFrame:

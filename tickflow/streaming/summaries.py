@@ -145,16 +145,11 @@ def watermark_summary_stream(log_stream: DataFrame, size: str = "5 minutes", del
     prices until the watermark passes its end; the rounded running average
     is folded over them in offset order on every update.
     """
-    cols = D.tick_payload_columns(F.col("value"))
-    ticks = log_stream.select(
-        "key",
-        cols["price"].alias("price"),
-        cols["volume"].alias("volume"),
-        "log_partition",
-        "log_offset",
-        "record_ts",
-        cols[D.REASON].alias("reason"),
-    ).filter(F.col("reason").isNull() & F.col("key").isNotNull())
+    ticks = (
+        D.with_tick_payload(log_stream)
+        .select("key", "price", "volume", "log_partition", "log_offset", "record_ts", D.REASON)
+        .filter(F.col(D.REASON).isNull() & F.col("key").isNotNull())
+    )
     agg = (
         ticks.withWatermark("record_ts", delay)
         .groupBy(F.col("key").alias("symbol"), F.window("record_ts", size).alias("w"))

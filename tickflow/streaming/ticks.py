@@ -216,16 +216,8 @@ def partition_updates(decoded_stream: DataFrame, size_seconds: int = 300) -> Dat
 
 
 def _decode_stream(log_stream: DataFrame) -> DataFrame:
-    cols = D.tick_payload_columns(F.col("value"))
-    return log_stream.select(
-        "key",
-        "value",
-        cols["price"].alias("price"),
-        cols["volume"].alias("volume"),
-        "log_partition",
-        "log_offset",
-        "record_ts",
-        cols[D.REASON].alias(D.REASON),
+    return D.with_tick_payload(log_stream).select(
+        "key", "value", "price", "volume", "log_partition", "log_offset", "record_ts", D.REASON
     )
 
 
