@@ -150,8 +150,11 @@ def watermark_summary_stream(log_stream: DataFrame, size: str = "5 minutes", del
         .select("key", "price", "volume", "log_partition", "log_offset", "record_ts", D.REASON)
         .filter(F.col(D.REASON).isNull() & F.col("key").isNotNull())
     )
+    # Exact copies share position and record time; keying the dedup on the
+    # event time lets the watermark evict its state.
     agg = (
         ticks.withWatermark("record_ts", delay)
+        .dropDuplicates(["log_partition", "log_offset", "record_ts"])
         .groupBy(F.col("key").alias("symbol"), F.window("record_ts", size).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("tick_count"),
