@@ -27,6 +27,7 @@ JOBS = {
     "stale_quote_refetches": quotes.stale_quote_refetches,
     "quotes_to_window_summary": quotes.quotes_to_window_summary,
     "summary_log_to_table": summaries.summary_log_to_table,
+    "summary_bad_records": summaries.summary_bad_records,
     "latest_window_state": streams.latest_window_state,
     "latest_summary_per_symbol": summaries.latest_summary_per_symbol,
     "summary_replays": summaries.summary_replays,

@@ -364,6 +364,13 @@ SELECT key, symbol, average_price, total_volume, tick_count, make_timestamp(ws_u
 FROM updates
 """
 
+SUMMARY_BAD_RECORDS_SQL = f"""
+WITH {DECODED_SUMMARIES_CTE}
+SELECT s.log_partition, s.log_offset, s.key, p.value, make_timestamp(s.rec_us) AS record_ts, s.reason
+FROM sdecoded s JOIN sl_pos p USING (log_partition, log_offset)
+WHERE s.reason IS NOT NULL
+"""
+
 LATEST_WINDOW_STATE_SQL = f"""
 WITH {DECODED_SUMMARIES_CTE}
 SELECT symbol, average_price, total_volume, tick_count, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end
@@ -458,6 +465,7 @@ REFERENCE_SQL = {
     "stale_quote_refetches": STALE_QUOTE_REFETCHES_SQL,
     "quotes_to_window_summary": QUOTES_TO_WINDOW_SUMMARY_SQL,
     "summary_log_to_table": SUMMARY_LOG_TO_TABLE_SQL,
+    "summary_bad_records": SUMMARY_BAD_RECORDS_SQL,
     "latest_window_state": LATEST_WINDOW_STATE_SQL,
     "latest_summary_per_symbol": LATEST_SUMMARY_PER_SYMBOL_SQL,
     "summary_replays": SUMMARY_REPLAYS_SQL,
