@@ -74,7 +74,8 @@ def decode_tick_log(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> Dat
 
 def good_ticks(decoded: DataFrame) -> DataFrame:
     """The typed tick table: good records only, in the tick-table columns (plus _chunk)."""
-    return decoded.filter(F.col(REASON).isNull()).select(*schemas.TICK_COLUMNS, CHUNK)
+    extra = [CHUNK] if CHUNK in decoded.columns else []
+    return decoded.filter(F.col(REASON).isNull()).select(*schemas.TICK_COLUMNS, *extra)
 
 
 def bad_records(decoded: DataFrame) -> DataFrame:

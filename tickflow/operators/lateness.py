@@ -45,7 +45,9 @@ def chunked_running(
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     within = df.withColumn("_run", agg(value_col).over(frame))
-    per_chunk = df.groupBy(*keys).agg(agg(value_col).alias("_chunk_agg"))
+    # Aggregating the windowed rows (already clustered by chunk) lets both
+    # branches share one exchange, so the input is computed once.
+    per_chunk = within.groupBy(*keys).agg(agg(value_col).alias("_chunk_agg"))
     earlier = Window.partitionBy(*partition_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     prev = per_chunk.select(*keys, agg("_chunk_agg").over(earlier).alias("_prev"))
     joined = within.join(prev, keys, "left")

@@ -30,7 +30,7 @@ def with_previous(
     t = df.withColumn("_pchunk", offset_chunk(F.col(order_col), chunk_size))
     keys = [*partition_cols, "_pchunk"]
     within = t.withColumn("_lag", F.lag(packed).over(Window.partitionBy(*keys).orderBy(order_col)))
-    last = t.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_last"))
+    last = within.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_last"))
     prev_last = last.select(
         *keys, F.lag("_last").over(Window.partitionBy(*partition_cols).orderBy("_pchunk")).alias("_prev_last")
     )

@@ -47,7 +47,8 @@ def rank_in_windows(
     ranked = t.withColumn("_rn", F.row_number().over(w)).withColumn(
         "_vrun", F.sum("volume").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    chunks = t.groupBy(*keys).agg(
+    # Built from the windowed rows so that both branches share one exchange.
+    chunks = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_cn"),
         F.sum("volume").alias("_cv"),
         F.min("price").alias("_cmin"),

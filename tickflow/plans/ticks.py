@@ -15,7 +15,7 @@ from tickflow.operators import decode as D
 from tickflow.operators import diagnostics as G
 from tickflow.operators import lateness as L
 from tickflow.operators import summary as S
-from tickflow.operators.positions import distinct_positions
+from tickflow.operators.positions import CHUNK, distinct_positions
 from tickflow.sources.tables import read_log, table_path
 from tickflow.sources.workspace import materialize
 
@@ -25,17 +25,17 @@ def tick_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct tick-log record, decoded, without the raw value; checkpointed."""
-    return materialize(D.decode_tick_log(tick_log(spark, base_dir)).drop("value"))
+    """Every distinct tick-log record, decoded, without the raw value; materialized."""
+    return materialize(D.decode_tick_log(tick_log(spark, base_dir)).drop("value").drop(CHUNK), "decoded-ticks")
 
 
 def marked_ticks(
     spark: SparkSession, base_dir: str, size_seconds: int = L.WINDOW_SECONDS, decoded: DataFrame | None = None
 ) -> DataFrame:
-    """Keyed ticks with their window, stream time and late flag."""
+    """Keyed ticks with their window, stream time and late flag; materialized."""
     if decoded is None:
         decoded = decoded_ticks(spark, base_dir)
-    return L.mark_late(D.keyed_ticks(decoded), size_seconds)
+    return materialize(L.mark_late(D.keyed_ticks(decoded), size_seconds).drop(CHUNK), "marked-ticks")
 
 
 def tick_log_to_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,11 +34,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/tickflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate read more than once.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of an intermediate that later steps read more than once.
 
-    Writes a reliable checkpoint, keeping the plan's partitioning so later
-    operators on the same keys need no new shuffle.
+    The rows are written once as a Parquet table in a fresh folder under the
+    checkpoint root and read back, so each reader scans only the columns it
+    needs and a lost executor never forces recomputing the whole lineage.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
