@@ -120,3 +120,24 @@ def test_feed_stream_equals_batch_feed(spark, data_root, tmp_path):
     _, want = spark_rows(PS.summary_log_to_feed_batch(spark, base).select(*cols))
     assert got == want
     assert feed.filter(~F.col("message").rlike('"windowStart":"[0-9]{4}-[0-9]{2}-[0-9]{2}T')).count() == 0
+
+
+def test_coalesced_stream_keeps_last_update_of_each_window(spark, data_root, tmp_path, tick_pieces):
+    from pyspark.sql import functions as F
+
+    base = os.path.join(data_root, "odd")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(landing, tick_pieces)
+    ST.tick_stream_to_summary_log(
+        spark, _log_stream(spark, landing), f"{out}/updates", f"{out}/bad", f"{out}/ckpt", coalesce=True
+    )
+    updates = ST.read_updates(spark, f"{out}/updates").drop("value")
+    changelog = PT.window_changelog(spark, base)
+    # Every published row is a changelog row, and the final row of each window is published.
+    assert updates.join(changelog, updates.columns, "left_anti").count() == 0
+    summary = PT.window_summary(spark, base)
+    cols, got = spark_rows(
+        updates.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*summary.columns), "tick_count").alias("u")).select("u.*")
+    )
+    _, want = spark_rows(summary.select(*cols))
+    assert got == want

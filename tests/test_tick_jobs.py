@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 import model
 from tickflow.plans import ticks as P
@@ -80,3 +81,15 @@ def test_changelog_matches_model(spark, case):
     got = {(r[0], r[1]): (r[2], r[3], r[4], us(r[5])) for r in rows_of(df, ["log_partition", "log_offset", "average_price", "total_volume", "tick_count", "stream_time"])}
     want = {(t["log_partition"], t["log_offset"]): (t["average_price"], t["total_volume"], t["tick_count"], t["stream_time"]) for t in changelog}
     assert got == want
+
+
+def test_fail_mode_stops_on_a_bad_record(spark, data_root):
+    from tickflow.operators.decode import tick_log_to_table
+    from tickflow.sources.tables import read_log
+
+    log = read_log(spark, os.path.join(data_root, "odd", "tick_log.parquet"))
+    with pytest.raises(Exception, match="bad tick record"):
+        tick_log_to_table(log, on_error="fail").count()
+    good = tick_log_to_table(log).select("log_partition", "log_offset")
+    clean = log.join(good, ["log_partition", "log_offset"], "left_semi")
+    assert tick_log_to_table(clean, on_error="fail").count() == good.count()

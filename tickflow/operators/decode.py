@@ -88,8 +88,26 @@ def keyed_ticks(decoded: DataFrame) -> DataFrame:
     return good_ticks(decoded).filter(F.col("key").isNotNull())
 
 
-def tick_log_to_table(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    return good_ticks(decode_tick_log(log, chunk_size)).drop(CHUNK)
+def tick_log_to_table(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, on_error: str = "quarantine") -> DataFrame:
+    """The typed tick table.
+
+    on_error="quarantine" leaves bad records to tick_bad_records;
+    on_error="fail" stops the job at the first bad record, naming its position.
+    """
+    decoded = decode_tick_log(log, chunk_size)
+    if on_error == "fail":
+        message = F.concat(
+            F.lit("bad tick record at partition "),
+            F.col("log_partition").cast("string"),
+            F.lit(" offset "),
+            F.col("log_offset").cast("string"),
+            F.lit(": "),
+            F.col(REASON),
+        )
+        decoded = decoded.withColumn(REASON, F.when(F.col(REASON).isNotNull(), F.raise_error(message)))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return good_ticks(decoded).drop(CHUNK)
 
 
 def tick_bad_records(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:

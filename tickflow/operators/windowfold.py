@@ -69,7 +69,7 @@ def rank_in_windows(
         ranked.join(chunks, keys)
         .withColumn("_n", F.col("_n0") + F.col("_rn"))
         .withColumn("_v", F.col("_v0") + F.col("_vrun"))
-        .drop("_rn", "_vrun", "_n0", "_v0", "_pmin", "_pmax", GCHUNK)
+        .drop("_rn", "_vrun", "_n0", "_v0", "_pmin", "_pmax")
     )
 
 
@@ -81,7 +81,7 @@ def summarize_windows(
 ) -> DataFrame:
     """One row per group: average_price, total_volume, tick_count."""
     ranked = rank_in_windows(ticks, group_cols, order_cols, chunk_size)
-    head = ranked.filter(F.col("_n") <= F.col("_head"))
+    head = ranked.filter(F.col("_n") <= F.col("_head")).drop(GCHUNK)
     return head.groupBy(*group_cols).agg(
         fold_sorted_prices(F.array_sort(F.collect_list(F.struct(F.col("_n"), F.col("price"))))).alias("average_price"),
         F.max("_v_all").alias("total_volume"),
@@ -127,7 +127,7 @@ def changelog_windows(
     """
     group_cols, carry_cols = list(group_cols), list(carry_cols)
     ranked = rank_in_windows(ticks, group_cols, order_cols, chunk_size)
-    cols = [*group_cols, "_n", "_v", "_head", "price", *[c for c in carry_cols if c not in group_cols]]
+    cols = [*group_cols, GCHUNK, "_n", "_v", "_head", "price", *[c for c in carry_cols if c not in group_cols]]
     ranked = ranked.select(*cols)
     ts_cols = [f.name for f in ranked.schema.fields if isinstance(f.dataType, T.TimestampType)]
     as_micros = ranked.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c) for c in cols])
@@ -139,9 +139,12 @@ def changelog_windows(
         .mapInPandas(_running_average_kernel(), out_schema)
     )
     frozen = head_out.filter(F.col("_n") == F.col("_head")).select(*group_cols, F.col("average_price").alias("_frozen"))
+    tail = as_micros.filter(F.col("_n") > F.col("_head"))
+    # The frozen average reaches the tail through its (window, chunk) keys, so a
+    # hot window's tail stays spread over its chunks instead of one join task.
+    tail_chunks = tail.select(*group_cols, GCHUNK).distinct().join(frozen, group_cols)
     tail = (
-        as_micros.filter(F.col("_n") > F.col("_head"))
-        .join(frozen, group_cols)
+        tail.join(tail_chunks, [*group_cols, GCHUNK])
         .withColumn("average_price", F.col("_frozen"))
         .drop("_frozen")
     )

@@ -243,6 +243,15 @@ def updates_from_walk(rows: DataFrame, size_seconds: int = 300) -> DataFrame:
     )
 
 
+def last_update_per_window(updates: DataFrame) -> DataFrame:
+    """The update with the largest offset (then partition) per symbol and window."""
+    cols = updates.columns
+    kept = updates.groupBy("symbol", "window_start").agg(
+        F.max_by(F.struct(*cols), F.struct("log_offset", "log_partition")).alias("u")
+    )
+    return kept.select(*[F.col("u")[c].alias(c) for c in cols])
+
+
 def tick_stream_to_summary_log(
     spark: SparkSession,
     log_stream: DataFrame,
@@ -250,11 +259,15 @@ def tick_stream_to_summary_log(
     quarantine_dir: str,
     checkpoint_dir: str,
     size_seconds: int = 300,
+    coalesce: bool = False,
 ) -> None:
     """Run the summarizer over a streaming tick log.
 
     Updates (keyed by symbol, JSON value) go to updates_dir and bad records
-    to quarantine_dir, one retry-safe folder per micro-batch.
+    to quarantine_dir, one retry-safe folder per micro-batch.  With
+    coalesce=True each micro-batch publishes only the last update of every
+    window it touched, as a commit interval of one trigger would; run it with
+    a processing-time trigger to pace the commits.
     """
     sinks.init_table(spark, updates_dir, UPDATE_SCHEMA)
     sinks.init_table(spark, quarantine_dir, BAD_RECORD_SCHEMA)
@@ -263,7 +276,10 @@ def tick_stream_to_summary_log(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            sinks.write_batch(updates_from_walk(rows, size_seconds), updates_dir, batch_id)
+            updates = updates_from_walk(rows, size_seconds)
+            if coalesce:
+                updates = last_update_per_window(updates)
+            sinks.write_batch(updates, updates_dir, batch_id)
             bad = rows.filter(F.col("kind") == "bad").select(
                 "log_partition", "log_offset", "key", "value", F.timestamp_micros("record_us").alias("record_ts"), "reason"
             )
