@@ -111,7 +111,8 @@ def tick_log_to_summary_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "replay")
     log = tick_jobs.tick_log(spark, base_dir)
-    decoded = tick_jobs.decoded_ticks(spark, base_dir)
+    decoded_all = tick_jobs.decoded_ticks(spark, base_dir, keep_value=True)
+    decoded = decoded_all.drop("value")
     marked = tick_jobs.marked_ticks(spark, base_dir, decoded=decoded)
     updates = S.window_changelog(marked).withColumn(
         "value",
@@ -125,7 +126,7 @@ def tick_log_to_summary_log(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
     )
     updates.withColumn("key", F.col("symbol")).write.mode("overwrite").partitionBy("log_partition").parquet(f"{work}/summary_log")
-    D.tick_bad_records(log).write.mode("overwrite").parquet(f"{work}/quarantine")
+    D.bad_records(decoded_all).write.mode("overwrite").parquet(f"{work}/quarantine")
     G.tick_drop_accounting(log, decoded, marked).write.mode("overwrite").parquet(f"{work}/drops")
     written = spark.read.parquet(f"{work}/summary_log")
     return written.select(*schemas.CHANGELOG_COLUMNS, "value")

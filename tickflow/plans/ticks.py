@@ -24,18 +24,28 @@ def tick_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_log(spark, table_path(base_dir, "tick_log"))
 
 
-def decoded_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct tick-log record, decoded, without the raw value; materialized."""
-    return materialize(D.decode_tick_log(tick_log(spark, base_dir)).drop("value").drop(CHUNK), "decoded-ticks")
+def decoded_ticks(spark: SparkSession, base_dir: str, keep_value: bool = False) -> DataFrame:
+    """Every distinct tick-log record, decoded (raw value only with keep_value); materialized."""
+    decoded = D.decode_tick_log(tick_log(spark, base_dir)).drop(CHUNK)
+    return materialize(decoded if keep_value else decoded.drop("value"), "decoded-ticks")
 
 
 def marked_ticks(
-    spark: SparkSession, base_dir: str, size_seconds: int = L.WINDOW_SECONDS, decoded: DataFrame | None = None
+    spark: SparkSession,
+    base_dir: str,
+    size_seconds: int = L.WINDOW_SECONDS,
+    decoded: DataFrame | None = None,
+    reused: bool = True,
 ) -> DataFrame:
-    """Keyed ticks with their window, stream time and late flag; materialized."""
+    """Keyed ticks with their window, stream time and late flag.
+
+    Materialized when reused=True, for jobs whose plan reads them in more
+    than one branch (the window fold does); single readers take them lazily.
+    """
     if decoded is None:
         decoded = decoded_ticks(spark, base_dir)
-    return materialize(L.mark_late(D.keyed_ticks(decoded), size_seconds).drop(CHUNK), "marked-ticks")
+    marked = L.mark_late(D.keyed_ticks(decoded), size_seconds).drop(CHUNK)
+    return materialize(marked, "marked-ticks") if reused else marked
 
 
 def tick_log_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def tick_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_tick_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marked_ticks(spark, base_dir).select(*schemas.LATE_COLUMNS)
+    return marked_ticks(spark, base_dir, reused=False).select(*schemas.LATE_COLUMNS)
 
 
 def window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +73,7 @@ def coalesce_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_summary_mean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.window_summary_mean(marked_ticks(spark, base_dir))
+    return S.window_summary_mean(marked_ticks(spark, base_dir, reused=False))
 
 
 def window_summary_with_late(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,12 +105,13 @@ def window_summary_backfill(
 
 
 def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.late_tick_report(marked_ticks(spark, base_dir))
+    return G.late_tick_report(marked_ticks(spark, base_dir, reused=False))
 
 
 def tick_drop_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = decoded_ticks(spark, base_dir)
-    return G.tick_drop_accounting(tick_log(spark, base_dir), decoded, marked_ticks(spark, base_dir, decoded=decoded))
+    marked = marked_ticks(spark, base_dir, decoded=decoded, reused=False)
+    return G.tick_drop_accounting(tick_log(spark, base_dir), decoded, marked)
 
 
 def payload_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
