@@ -117,8 +117,12 @@ def decimal_seconds(ts: Column) -> Column:
 
 
 def to_json_all_fields(*fields: Column) -> Column:
-    """JSON object of the given named columns, writing null fields too."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    """JSON object of the given named columns, writing null fields too.
+
+    Timestamps are written as ISO-8601 in UTC, whatever the session time zone.
+    """
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
+    return F.to_json(F.struct(*fields), options)
 
 
 def summary_json(
@@ -136,8 +140,7 @@ def summary_json(
     carries ISO-8601 text (iso_times=True).
     """
     if iso_times:
-        ws = F.date_format(window_start, "yyyy-MM-dd'T'HH:mm:ss'Z'")
-        we = F.date_format(window_end, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        ws, we = window_start, window_end
     else:
         ws, we = decimal_seconds(window_start), decimal_seconds(window_end)
     return to_json_all_fields(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +84,14 @@ def window_summary_quote_time(
     return summarize_windows(rows, chunk_size=chunk_size).select(*schemas.SUMMARY_COLUMNS)
 
 
+def utc_instant(text: str):
+    """A timestamp literal for 'YYYY-MM-DD HH:MM:SS' read as UTC, whatever the session time zone."""
+    when = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    delta = when - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
+
+
 def in_time_range(summaries: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows whose window_start lies in [start, end)."""
-    return summaries.filter(
-        (F.col("window_start") >= F.to_timestamp(F.lit(start))) & (F.col("window_start") < F.to_timestamp(F.lit(end)))
-    )
+    """Rows whose window_start lies in [start, end), both read as UTC."""
+    return summaries.filter((F.col("window_start") >= utc_instant(start)) & (F.col("window_start") < utc_instant(end)))
