@@ -110,3 +110,23 @@ def test_changelog_laws(spark, odd_dir):
     assert coalesced.join(cl, ["log_partition", "log_offset"], "left_anti").count() == 0
     late = PT.late_tick_filter(spark, odd_dir)
     assert late.filter(~F.col("is_late")).count() == cl.count()
+
+
+def test_backfill_replaces_only_its_range(spark, odd_dir, tmp_path):
+    from tickflow.sources.tables_out import write_summary_table
+
+    table = str(tmp_path / "summaries")
+    full = PT.window_summary(spark, odd_dir)
+    # A stale table: every average off by one dollar.
+    write_summary_table(full.withColumn("average_price", F.col("average_price") + 1), table)
+    PT.window_summary_backfill(spark, odd_dir, summary_table=table)
+    after = spark.read.parquet(table).drop("window_day")
+    in_range = (F.col("window_start") >= F.lit("2026-03-02 14:30:00").cast("timestamp")) & (
+        F.col("window_start") < F.lit("2026-03-02 21:00:00").cast("timestamp")
+    )
+    cols, got_in = spark_rows(after.filter(in_range))
+    _, want_in = spark_rows(full.filter(in_range).select(*cols))
+    assert got_in == want_in
+    _, got_out = spark_rows(after.filter(~in_range).select(*cols))
+    _, want_out = spark_rows(full.filter(~in_range).withColumn("average_price", F.col("average_price") + 1).select(*cols))
+    assert got_out == want_out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tickflow.plans import quotes, streams, summaries, ticks
 
 JOBS = {
-    "tick_log_to_table": ticks.tick_log_to_table,
+    "tick_log_to_table": ticks.publish_tick_table,
     "tick_bad_records": ticks.tick_bad_records,
     "late_tick_filter": ticks.late_tick_filter,
     "window_summary": ticks.window_summary,
@@ -22,7 +22,7 @@ JOBS = {
     "repeated_tick_payloads": ticks.repeated_tick_payloads,
     "tick_log_partition_stats": ticks.tick_log_partition_stats,
     "quote_delay_percentiles": ticks.quote_delay_percentiles,
-    "quotes_to_tick_log": quotes.quotes_to_tick_log,
+    "quotes_to_tick_log": quotes.publish_quote_ticks,
     "quote_rejects": quotes.quote_rejects,
     "stale_quote_refetches": quotes.stale_quote_refetches,
     "quotes_to_window_summary": quotes.quotes_to_window_summary,

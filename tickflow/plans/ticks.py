@@ -17,7 +17,8 @@ from tickflow.operators import lateness as L
 from tickflow.operators import summary as S
 from tickflow.operators.positions import CHUNK, distinct_positions
 from tickflow.sources.tables import read_log, table_path
-from tickflow.sources.workspace import materialize
+from tickflow.sources.tables_out import replace_summary_range, write_table
+from tickflow.sources.workspace import materialize, new_work_dir
 
 
 def tick_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,6 +53,19 @@ def tick_log_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.tick_log_to_table(tick_log(spark, base_dir))
 
 
+def publish_tick_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the tick log once; write the typed tick table and the quarantine.
+
+    The typed table is partitioned by log_partition and sorted by offset;
+    returns the written typed table.
+    """
+    out_dir = out_dir or new_work_dir(spark, "tick-table")
+    decoded = decoded_ticks(spark, base_dir, keep_value=True)
+    write_table(D.good_ticks(decoded), f"{out_dir}/ticks", partition_by=["log_partition"], sort_by=["log_offset"])
+    write_table(D.bad_records(decoded), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/ticks").select(*schemas.TICK_COLUMNS)
+
+
 def tick_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.tick_bad_records(tick_log(spark, base_dir))
 
@@ -94,14 +108,25 @@ BACKFILL_END = "2026-03-02 21:00:00"
 
 
 def window_summary_backfill(
-    spark: SparkSession, base_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END
+    spark: SparkSession,
+    base_dir: str,
+    start: str = BACKFILL_START,
+    end: str = BACKFILL_END,
+    summary_table: str | None = None,
 ) -> DataFrame:
-    """window_summary rows with window_start in [start, end), identical to a full run.
+    """window_summary rows with window_start in [start, end) (UTC), identical to a full run.
 
     The range filter applies after lateness: stream time depends on records
-    outside the range, so the log is never cut to the range first.
+    outside the range, so the log is never cut to the range first.  With
+    summary_table (a day-partitioned summary table), the range's rows there
+    are replaced and all other rows left as they are.
     """
-    return S.in_time_range(S.window_summary(marked_ticks(spark, base_dir)), start, end)
+    rows = S.in_time_range(S.window_summary(marked_ticks(spark, base_dir)), start, end)
+    if summary_table is None:
+        return rows
+    rows = materialize(rows, "backfill")
+    replace_summary_range(spark, summary_table, rows, S.utc_instant(start), S.utc_instant(end))
+    return rows
 
 
 def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
