@@ -56,11 +56,6 @@ def variant_struct(value: Column, fields: list[str]) -> Column:
     return F.from_json(value, schema)
 
 
-def json_kind(v: Column) -> Column:
-    """The JSON kind of a VARIANT field: absent, null, integer, number, text or other."""
-    return kind_of_type(F.schema_of_variant(v))
-
-
 def kind_of_type(s: Column) -> Column:
     """JSON kind from the type name schema_of_variant gives (null: field absent)."""
     return (
@@ -73,11 +68,6 @@ def kind_of_type(s: Column) -> Column:
     )
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the text is one JSON object (null for null text)."""
-    return F.json_object_keys(value).isNotNull() & value.rlike(r"\}\s*$")
-
-
 def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
@@ -106,11 +96,6 @@ def flexible_time(v: Column, kind: Column) -> Column:
     return F.when(is_number(kind), epoch_seconds_to_ts(v)).when(kind == TEXT, iso_with_zone_to_ts(as_text(v)))
 
 
-def flexible_time_ok(v: Column, kind: Column) -> Column:
-    """True when a time field is absent, null, or a readable time."""
-    return kind.isin(ABSENT, NULL) | flexible_time(v, kind).isNotNull()
-
-
 def decimal_seconds(ts: Column) -> Column:
     """A timestamp as decimal epoch seconds with nine decimals (null stays null)."""
     return (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(21,9)")

@@ -98,11 +98,6 @@ def quote_rejects(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select("seq", "symbol", "status", "fetched_at", "reason")
 
 
-def ticks_as_log(ticks: DataFrame) -> DataFrame:
-    """Quote ticks in the log envelope; offsets follow seq within each partition."""
-    return ticks.select("key", "value", "log_partition", F.col("seq").alias("log_offset"), "record_ts")
-
-
 def stale_quote_refetches(ticks: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Ticks whose quote time equals that of the key's previous tick in seq order."""
     t = with_previous(ticks, ["key"], "seq", ["quote_ts", "record_ts"], "_prev", chunk_size)

@@ -41,10 +41,3 @@ def read_table(
     if before_batch is not None:
         df = df.filter(F.col(BATCH_COL) < before_batch)
     return df
-
-
-def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write a log in the envelope (key, value, log_partition, log_offset, record_ts), partitioned by log_partition."""
-    df.select("key", "value", "log_partition", "log_offset", "record_ts").write.mode(mode).partitionBy(
-        "log_partition"
-    ).parquet(path)
