@@ -2,8 +2,9 @@
 
 Each job takes (spark, base_dir), where base_dir holds one Parquet table per
 name (tick_log.parquet, ...), and returns its result as a DataFrame.  Jobs
-that read the decoded ticks more than once checkpoint them first, so the
-JSON is decoded once.
+whose plans read the decoded or late-marked ticks in more than one branch
+write them once as Parquet under spark.checkpoint.dir and read them back,
+so the JSON is decoded once and each branch reads only its columns.
 """
 
 from __future__ import annotations
