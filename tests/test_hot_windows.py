@@ -15,7 +15,10 @@ BASE = datetime(2026, 3, 2, 14, 30)
 
 
 def _log(rows):
-    """rows: (key, price, volume, partition, offset, seconds after BASE)."""
+    """rows: (key, price, volume, partition, offset, seconds after BASE).
+
+    The ticks are made up for the test: invented keys and prices.
+    """
     out = []
     for key, price, vol, part, off, sec in rows:
         value = f'{{"symbol":"{key}","price":{price},"volume":{vol},"timestamp":1772461800}}'

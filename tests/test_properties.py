@@ -13,6 +13,7 @@ from tickflow.schemas import LOG_ENVELOPE
 
 BASE = datetime(2026, 3, 2, 14, 30)
 
+# Generated records are made up for the test: invented keys, prices and times.
 record = st.tuples(
     st.sampled_from(["AA", "BB", "aa", "CC ", None]),  # record key
     st.integers(0, 2),  # log partition
