@@ -70,11 +70,13 @@ def reader_start_positions(commits: DataFrame, reader_id: str) -> DataFrame:
     return pos.select("log_partition", "next_offset")
 
 
-def feed_rows(updates: DataFrame, starts: DataFrame) -> DataFrame:
-    """Readable updates at or after the reader's position in their partition.
+def tail_log(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Records of a log at or after a reader's start offset in their partition.
 
-    starts holds at most one row per log partition, so it is broadcast.  A
-    partition without a start delivers nothing from records already landed.
+    starts holds at most one row per log partition (log_partition,
+    next_offset), so it is broadcast; partitions without a start give nothing.
+    Tailing the raw log first means only delivered records are decoded.
     """
-    joined = updates.join(F.broadcast(starts), "log_partition")
-    return joined.filter(F.col("log_offset") >= F.col("next_offset")).select(*schemas.FEED_COLUMNS)
+    return log.join(F.broadcast(starts), "log_partition").filter(F.col("log_offset") >= F.col("next_offset")).drop(
+        "next_offset"
+    )

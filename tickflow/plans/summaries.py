@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow import schemas
 from tickflow.operators import readers as R
 from tickflow.operators import summarylog as M
 from tickflow.operators.positions import distinct_positions
@@ -59,4 +60,5 @@ def reader_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 def summary_log_to_feed_batch(spark: SparkSession, base_dir: str, reader_id: str = FEED_READER) -> DataFrame:
     """The feed rows of one reader over the landed log, computed in one batch."""
     starts = R.reader_start_positions(reader_commits(spark, base_dir), reader_id)
-    return R.feed_rows(summary_log_to_table(spark, base_dir), starts)
+    tail = R.tail_log(summary_log(spark, base_dir), starts)
+    return M.summary_table(M.decode_summary_log(tail)).select(*schemas.FEED_COLUMNS)

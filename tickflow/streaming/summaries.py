@@ -84,8 +84,8 @@ def summary_log_to_feed(
         mine = sinks.read_table(spark, commits_dir, COMMIT_SCHEMA, batch_id).drop(sinks.BATCH_COL)
         later = R.reader_start_positions(mine, reader_id)
         starts = initial_starts.join(later, "log_partition", "left_anti").unionByName(later)
-        updates = M.summary_table(M.decode_summary_log(batch))
-        rows = R.feed_rows(updates, starts).persist()
+        updates = M.summary_table(M.decode_summary_log(R.tail_log(batch, starts)))
+        rows = updates.select(*schemas.FEED_COLUMNS).persist()
         try:
             message = J.summary_json(
                 F.col("symbol"),
