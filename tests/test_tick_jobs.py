@@ -4,8 +4,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 import model
 from tickflow.plans import ticks as P

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow import schemas
 from tickflow.operators.lateness import chunked_running
 from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk
 
