@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tickflow.functions.timecols import millis_between, seconds_between
 from tickflow.operators.decode import REASON
 
-# Relative rank accuracy of approximate percentiles is 1 / PERCENTILE_ACCURACY.
-PERCENTILE_ACCURACY = 10_000
+# Relative rank error of approximate percentiles is at most 1 / PERCENTILE_ACCURACY:
+# a tenth of the 1%-of-n error allowed, with sketches small enough to merge
+# cheaply per key across many tasks.
+PERCENTILE_ACCURACY = 1_000
 
 
 def late_tick_report(marked: DataFrame) -> DataFrame:
