@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 # half-cent around the current average, with ample room for rounding error.
 STALL_MARGIN_CENTS = 0.49
 
+# Prices at or above this size fold every tick: the stall argument needs the
+# double rounding error of a*(n-1)+p to stay far below a cent.
+MAX_STALL_PRICE = 1e9
+
 
 def half_up_cents(y: Column) -> Column:
     """r(y) / 100 for a double column y holding a value in cents."""
@@ -58,7 +62,9 @@ def stall_length(min_price: Column, max_price: Column, count: Column) -> Column:
     sequential fold; every later tick keeps the average as it is.
     """
     bound = F.ceil((max_price - min_price + F.lit(0.01)) * F.lit(100.0) / F.lit(STALL_MARGIN_CENTS))
-    return F.when(bound.cast("double") >= count.cast("double"), count).otherwise(bound.cast("bigint"))
+    # Beyond this magnitude rounding error in a*(n-1)+p nears a cent; fold all.
+    huge = F.greatest(F.abs(min_price), F.abs(max_price)) >= F.lit(MAX_STALL_PRICE)
+    return F.when(huge | (bound.cast("double") >= count.cast("double")), count).otherwise(bound.cast("bigint"))
 
 
 def half_up_cents_py(y: float) -> float:
