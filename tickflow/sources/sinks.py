@@ -41,3 +41,18 @@ def read_table(
     if before_batch is not None:
         df = df.filter(F.col(BATCH_COL) < before_batch)
     return df
+
+
+def write_kafka_log(df: DataFrame, bootstrap_servers: str, topic: str, **kafka_options) -> None:
+    """Publish a keyed log (key, value, log_offset) to a Kafka topic in offset order.
+
+    Needs the spark-sql-kafka package.  Records are keyed by `key`, so Kafka's
+    partitioner keeps each key in one partition; sorting by log_offset within
+    each task keeps a key's records in arrival order.
+    """
+    ordered = df.repartition("key").sortWithinPartitions("log_offset")
+    writer = ordered.selectExpr("cast(key as binary) as key", "cast(value as binary) as value").write.format("kafka")
+    writer = writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+    for k, v in kafka_options.items():
+        writer = writer.option(k, v)
+    writer.save()
