@@ -14,18 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
+    """The session's spark.checkpoint.dir (set to a fresh temporary folder only in local mode)."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = sc.getCheckpointDir() if sc is not None else None
+    if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if root is None:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tickflow jobs")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-ckpt-"))
-        root = sc.getCheckpointDir()
+    if root:
+        return root
+    master = spark.conf.get("spark.master", None) or (sc.master if sc is not None else "")
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tickflow jobs")
+    root = tempfile.mkdtemp(prefix="tickflow-ckpt-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    if sc is not None:
+        sc.setCheckpointDir(root)
     return root
 
 
