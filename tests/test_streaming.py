@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -140,3 +141,36 @@ def test_coalesced_stream_keeps_last_update_of_each_window(spark, data_root, tmp
     )
     _, want = spark_rows(summary.select(*cols))
     assert got == want
+
+
+def test_watermark_drops_ticks_behind_the_global_watermark(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from tickflow.schemas import LOG_ENVELOPE
+    from tickflow.streaming import summaries as SS2
+
+    # Ticks made up for the test; each micro-batch is one landed file.
+    t0 = datetime(2024, 1, 15, 10, 30)
+
+    def tick(key, sec, offset):
+        value = f'{{"symbol":"{key}","price":1.0,"volume":1}}'
+        return (key, value, 0, offset, t0 + timedelta(seconds=sec))
+
+    batches = [[tick("A", 10, 0)], [tick("B", 310, 1), tick("A", 20, 2)], [tick("A", 30, 3)], [tick("A", 40, 4)]]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    arrow_schema = pa.schema(
+        [("key", pa.string()), ("value", pa.string()), ("log_partition", pa.int32()),
+         ("log_offset", pa.int64()), ("record_ts", pa.timestamp("us", tz="UTC"))]
+    )
+    tables = [
+        pa.Table.from_pylist(
+            [dict(zip(LOG_ENVELOPE.fieldNames(), r[:4] + (r[4].replace(tzinfo=timezone.utc),))) for r in b], arrow_schema
+        )
+        for b in batches
+    ]
+    land(landing, tables)
+    SS2.window_summary_watermark(spark, _log_stream(spark, landing), f"{out}/s", f"{out}/ckpt")
+    got = {(r.symbol, r.tick_count) for r in SS2.read_watermark_summary(spark, f"{out}/s").collect()}
+    # The global watermark trails the batches: A@20 and A@30 still count, A@40 is
+    # dropped.  The per-partition stream-time rule would have kept only A@10.
+    assert got == {("A", 3), ("B", 1)}
