@@ -1,0 +1 @@
+"""Column expressions: JSON codecs, epoch-aligned time windows and the cent-rounded running average."""
