@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
 Every element gets the number of characters per tag beneath it, adjusted for the
-share of link text.  The element whose children's densities sum to the most is
+share of link text.  The block whose child blocks' densities sum to the most is
 the core of the article, and the lowest density on the path from it to the
 body is the threshold that the other parts of the article must reach.
 """
@@ -132,24 +132,28 @@ def _measure(nodes: list[Element]) -> None:
             base = math.log(chars / max(chars - links, 1) * links + body_links * chars + math.e)
             adjusted = chars / max(links, 1) * max(node.tags, 1) / max(node.link_tags, 1)
             node.density = chars / max(node.tags, 1) * max(math.log(adjusted) / math.log(base + 1), 0.0)
-        node.sum = sum(x.density for x in node.parts if isinstance(x, Element) and not x.beside) or node.density
+        node.sum = sum(x.density for x in node.parts if isinstance(x, Element) and x.tag not in INLINE and not x.beside) or node.density
 
 
 def _content(nodes: list[Element]) -> set[int]:
-    """Elements whose subtrees are the article: the one with the greatest sum, and those as dense beside its path."""
-    core = max(nodes, key=lambda n: n.sum)
-    path, threshold = core, core.density
+    """Elements whose subtrees are the article.
+
+    A page that marks its article up gives the whole element around the densest block; otherwise that
+    block and everything beside its path to the body that is as dense as the path, headings included.
+    """
+    core = max((n for n in nodes if n.tag not in INLINE), key=lambda n: n.sum)
+    path = [core]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    marked = next((n for n in path if n.tag in ("article", "main")), None)
+    if marked is not None:
+        return {id(marked)}
+    threshold = min(n.density for n in path)
     chosen = {id(core)}
-    while path.parent is not None:
-        threshold = min(threshold, path.density)
-        path = path.parent
-    node = core
-    while node.parent is not None and node.tag not in ("article", "main", "body"):
-        parent = node.parent
+    for node, parent in zip(path, path[1:], strict=False):
         for x in parent.parts:
             if isinstance(x, Element) and x is not node and not x.beside and (x.density >= threshold or re.fullmatch("h[1-6]", x.tag)):
                 chosen.add(id(x))
-        node = parent
     return chosen
 
 
