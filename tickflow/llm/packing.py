@@ -112,19 +112,15 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int
     exactly one piece.  Null and empty texts hold only the end id; an empty table
     gives no rows.
     """
-    spark = docs.sparkSession
     tokens = materialize(tokenize(docs, tokenizer_file, end_id), "token-ids")
     width = 4 if _largest_id(tokenizer_file) > 0xFFFF else 2
     totals = sorted(tokens.groupBy("part").agg(F.sum("n_tokens")).collect())
-    bases, base = [], 0
-    for part, total in totals:
-        bases.append((part, base))
-        base += total
-    placed = tokens.join(spark.createDataFrame(bases, "part int, base long"), "part")
+    bases = np.zeros(totals[-1][0] + 1 if totals else 0, np.int64)
+    bases[[part for part, _ in totals]] = np.cumsum([0, *(total for _, total in totals)])[:-1]
 
     def cut(batches):
         for batch in batches:
-            first = batch.column("first").to_numpy(zero_copy_only=False)
+            first = bases[batch.column("part").to_numpy()] + batch.column("local_start").to_numpy()
             counts = batch.column("n_tokens").to_numpy(zero_copy_only=False)
             pieces = (first + counts - 1) // window - first // window + 1
             row = np.repeat(np.arange(len(first)), pieces)
@@ -153,7 +149,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int
             )
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return placed.select("doc_id", "ids", "n_tokens", (F.col("base") + F.col("local_start")).alias("first")).mapInArrow(cut, schema)
+    return tokens.mapInArrow(cut, schema)
 
 
 def piece_ids(piece: bytes) -> list[int]:
