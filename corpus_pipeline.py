@@ -1,7 +1,7 @@
 """Prepare a corpus for language-model training: filter, deduplicate, decontaminate, pack.
 
 Every stage takes (spark, docs, base_dir), where base_dir also holds the tables labels and
-benchmark.  All but the last return the columns of docs.
+benchmark.  All but the last return the columns of docs.  Documents without a doc_id are left out.
 """
 
 from __future__ import annotations
@@ -25,17 +25,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group, once where the table repeats its row."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that already stand in an earlier document; n_chars follows the text."""
-    cut = chunk_dedup.remove_repeats(docs).select("doc_id", F.struct("text").alias("_cut"))
-    new = {"text": F.col("_cut.text"), "n_chars": F.char_length("_cut.text").cast("long")}
-    old = docs.drop("text")
-    return old.join(cut, "doc_id").select(*[new.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns])
+    cut = chunk_dedup.remove_repeats(docs, carried=[name for name in docs.columns if name != "text"])
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[new.get(name, F.col(f"carried.`{name}`")).alias(name) for name in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ first occurrence in the corpus stays, and later ones go where they line up to a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickflow.llm.text_arrays import SpanHasher, byte_codes, text_slices
 from tickflow.sources.tables import table_path
@@ -64,8 +67,10 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 ids = batch.column("doc_id").to_numpy()[piece.first_row + row]
                 place = starts - piece.offsets[row]
                 order = np.lexsort((place, ids, digest))
+                fresh = np.flatnonzero(np.append(True, np.diff(digest[order]) != 0)[: len(order)])
+                first = order[np.repeat(fresh, np.diff(np.append(fresh, len(order))))]
                 again = np.zeros(len(order), bool)
-                again[order[1:]] = digest[order[1:]] == digest[order[:-1]]
+                again[order] = (ids[order] != ids[first]) | (place[order] != place[first])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(digest), pa.array(ids), pa.array(place.astype(np.int32)), pa.array((ends - starts).astype(np.int16)), pa.array(again)],
                     ["digest", "doc_id", "start", "length", "again"],
@@ -82,7 +87,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     chunks = _chunks(docs)
     order = Window.partitionBy("digest").orderBy("doc_id", "start")
-    later = chunks.where("not again").withColumn("nth", F.row_number().over(order)).where("nth > 1")
+    later = chunks.where("not again").withColumn("nth", F.rank().over(order)).where("nth > 1")
     found = later.select("doc_id", "start", "length").unionAll(chunks.where("again").select("doc_id", "start", "length"))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("chunks"))
 
@@ -108,14 +113,18 @@ def passages(data: bytes, starts: np.ndarray, lengths: np.ndarray, min_passage:
     return found
 
 
-def remove_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE, carried: Sequence[str] = ()) -> DataFrame:
     """Every document without the passages that already stand earlier in the corpus (by doc_id, then place).
 
     docs has doc_id (unique) and text.  Returns doc_id, text, n_bytes (before), n_removed and spans, the removed
     (start, stop) in bytes of the old text.  min_passage is the least size of a removed run of
     chunks.  Later exact copies of a document lose all their text; null texts stay null and empty texts empty.
+    Rows without a doc_id are left out; a row that the table holds twice is one document and stays twice.
+    The columns named in carried come along in a struct of that name.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    carry = F.struct(*[F.col(f"`{name}`") for name in carried or ["doc_id"]]).alias("carried")
+    whole = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", carry)
+    docs = whole.select("doc_id", "text")
 
     def run(batches):
         for batch in batches:
@@ -134,14 +143,14 @@ def remove_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame
                 texts.append(body)
             span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, span)],
-                ["doc_id", "text", "n_bytes", "spans"],
+                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, span), batch.column("carried")],
+                ["doc_id", "text", "n_bytes", "spans", "carried"],
             )
 
-    schema = "doc_id long, text string, n_bytes long, spans array<struct<start:long,stop:long>>"
-    cut = docs.join(repeated_chunks(docs), "doc_id", "left").select("doc_id", "text", "chunks").mapInArrow(run, schema)
+    schema = StructType.fromDDL("doc_id long, text string, n_bytes long, spans array<struct<start:long,stop:long>>").add(whole.schema["carried"])
+    cut = whole.join(repeated_chunks(docs), "doc_id", "left").select("doc_id", "text", "chunks", "carried").mapInArrow(run, schema)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
-    return cut.select("doc_id", "text", "n_bytes", removed.alias("n_removed"), "spans")
+    return cut.select("doc_id", "text", "n_bytes", removed.alias("n_removed"), "spans", *["carried"] * bool(carried))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

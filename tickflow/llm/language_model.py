@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +199,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     weights = np.log10(numbers + 1.0)
 
     def run(batches):
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for piece in text_slices(batch.column("text")):
                 strings, first = byte_strings(piece)
@@ -218,18 +220,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         pa.array(np.diff(weight[offsets])),
                         pa.array(score),
                         lists,
+                        pa.array(np.arange(row, row + piece.rows)),
                     ],
-                    ["doc_id", "words", "known", "weight", "score", "rare"],
+                    ["doc_id", "words", "known", "weight", "score", "rare", "row"],
                 )
+                row += piece.rows
 
-    schema = "doc_id long, words long, known long, weight double, score double, rare array<long>"
+    schema = "doc_id long, words long, known long, weight double, score double, rare array<long>, row long"
     scored = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "text-scores")
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(model.words, "word")
-    rare = rare.groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("extra"))
+    rare = scored.select("row", F.explode("rare").alias("word")).join(model.words, "word")
+    rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("extra"))
     ends = float(np.log10(model.texts + 1))
     per_token = float(np.log10(model.tokens + model.distinct + 1))
     n_tokens: Column = F.col("words") + 1
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(model.texts > 0)).alias("n_known"),

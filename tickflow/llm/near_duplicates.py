@@ -174,8 +174,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     docs has doc_id (unique) and text.  Two documents are linked when the Jaccard similarity of their shingle sets
     reaches the threshold.  Returns doc_id, n_shingles and component_id, the smallest doc_id of the group; a document
     without words (null, empty) is alone.  Documents with equal sets are compared once, whatever their number.
+    Rows without a doc_id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     signed_docs = materialize(_signatures(docs, similarity), "signatures")
     same = ["low", "high", "n_shingles"]
     filled = signed_docs.where("n_shingles > 0")

@@ -208,8 +208,9 @@ def find_items(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) ->
     n_words, and spans, an array of (item_id, start, stop, exact) in words of the
     document.  Words are runs of digits, letters and characters beyond ASCII, compared
     with A-Z in lower case.  A null text has no words; items with a null id or text are left out;
-    without items every document has no spans.
+    without items every document has no spans.  Rows without a doc_id are left out.
     """
+    docs = docs.where("doc_id is not null")
     items = items.where("item_id is not null and text is not null").select("item_id", "text")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(total / ITEM_BLOCK_BYTES))

@@ -228,9 +228,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     docs has doc_id (unique) and text; a null text is empty.  All occurrences go, those inside one document
     included, and strings are judged on the texts as given.  Returns doc_id, n_bytes, n_removed, n_spans (maximal
-    removed runs) and kept, the remaining bytes; a cut can fall inside a character.
+    removed runs) and kept, the remaining bytes; a cut can fall inside a character.  Rows without a doc_id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     spans = repeated_parts(docs.where(F.octet_length("text") >= length), length)
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
