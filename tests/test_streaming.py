@@ -102,13 +102,15 @@ def test_window_state_upsert_equals_one_batch(spark, data_root, tmp_path):
     assert got == want
 
 
-def test_feed_stream_equals_batch_feed(spark, data_root, tmp_path):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_feed_stream_equals_batch_feed(spark, data_root, tmp_path, in_order):
     from pyspark.sql import functions as F
 
     base = os.path.join(data_root, "odd")
     table = pq.read_table(os.path.join(base, "summary_log.parquet"))
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    land(landing, split_by(table, "log_offset", 3))
+    pieces = split_by(table, "log_offset", 3)
+    land(landing, pieces if in_order else pieces[::-1])
     landed = read_log(spark, os.path.join(base, "summary_log.parquet"))
     ends = landed.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
     commits = read_reader_commits(spark, os.path.join(base, "reader_commits.parquet"))

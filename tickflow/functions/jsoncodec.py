@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.timecols import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, iso_with_zone_to_ts
 
+#: Field of the digest that closes a payload when it is parsed.
+GUARD = "_payload_md5"
+
 ABSENT, NULL, INTEGER, NUMBER, TEXT, OTHER = "absent", "null", "integer", "number", "text", "other"
 
 
@@ -24,12 +27,14 @@ def with_parsed_fields(df: DataFrame, value_col: str, fields: list[str], prefix:
     """
     value = F.col(value_col)
     parsed = df.withColumn(f"{prefix}_keys", F.json_object_keys(value)).withColumn(
-        f"{prefix}_j", variant_struct(value, fields)
+        f"{prefix}_j", guarded_objects(value, fields)
     )
+    first, guard = F.get(f"{prefix}_j", F.lit(0)), F.get(f"{prefix}_j", F.lit(1))
+    complete = (F.size(f"{prefix}_j") == 2) & first.isNotNull() & (guard[GUARD] == F.md5(value.cast("binary")))
     parsed = parsed.select(
         "*",
-        (F.col(f"{prefix}_keys").isNotNull() & value.rlike(r"\}\s*$")).alias(f"{prefix}_obj"),
-        *[F.col(f"{prefix}_j")[f].alias(f"{prefix}_{f}") for f in fields],
+        (F.col(f"{prefix}_keys").isNotNull() & F.coalesce(complete, F.lit(False))).alias(f"{prefix}_obj"),
+        *[first[f].alias(f"{prefix}_{f}") for f in fields],
     ).drop(f"{prefix}_j")
     typed = parsed.select("*", *[F.schema_of_variant(f"{prefix}_{f}").alias(f"{prefix}_{f}_type") for f in fields])
     return typed.select(
@@ -50,10 +55,16 @@ def drop_parsed(df: DataFrame, prefix: str = "_f") -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*kept))))
 
 
-def variant_struct(value: Column, fields: list[str]) -> Column:
-    """Parse a JSON object into a struct holding each named field as VARIANT."""
-    schema = ", ".join(f"`{f}` variant" for f in fields)
-    return F.from_json(value, schema)
+def guarded_objects(value: Column, fields: list[str]) -> Column:
+    """Parse a payload as the first of two array elements, each named field as VARIANT.
+
+    The JSON parser stops after one complete value and overlooks what follows it.  Inside an array,
+    in front of a second object that holds the payload's digest, anything but one
+    complete object breaks the array or moves the digest from its place.
+    """
+    schema = ", ".join([*(f"`{f}`: variant" for f in fields), f"`{GUARD}`: string"])
+    array = F.concat(F.lit("["), value, F.lit(f',{{"{GUARD}":"'), F.md5(value.cast("binary")), F.lit('"}]'))
+    return F.from_json(array, f"array<struct<{schema}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def kind_of_type(s: Column) -> Column:

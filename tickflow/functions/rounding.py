@@ -26,11 +26,16 @@ STALL_MARGIN_CENTS = 0.49
 # double rounding error of a*(n-1)+p to stay far below a cent.
 MAX_STALL_PRICE = 1e9
 
+# From this size on every double is a whole number, so there is nothing to round.
+WHOLE_FROM = 2.0**53
+
 
 def half_up_cents(y: Column) -> Column:
     """r(y) / 100 for a double column y holding a value in cents."""
-    f = F.floor(y)
-    return (f + F.when(y - f >= F.lit(0.5), F.lit(1)).otherwise(F.lit(0))) / F.lit(100.0)
+    small = F.abs(y) < F.lit(WHOLE_FROM)
+    f = F.floor(F.when(small, y).otherwise(F.lit(0.0)))
+    rounded = f + F.when(y - f >= F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
+    return F.when(small, rounded.cast("double")).otherwise(y) / F.lit(100.0)
 
 
 def fold_step(average: Column, count_before: Column, price: Column) -> Column:
@@ -61,13 +66,16 @@ def stall_length(min_price: Column, max_price: Column, count: Column) -> Column:
     Only the first ceil((max - min + 0.01) * 100 / margin) ticks need the
     sequential fold; every later tick keeps the average as it is.
     """
-    bound = F.ceil((max_price - min_price + F.lit(0.01)) * F.lit(100.0) / F.lit(STALL_MARGIN_CENTS))
+    ticks = (max_price - min_price + F.lit(0.01)) * F.lit(100.0) / F.lit(STALL_MARGIN_CENTS)
+    bound = F.ceil(F.least(ticks, F.lit(WHOLE_FROM)))
     # Beyond this magnitude rounding error in a*(n-1)+p nears a cent; fold all.
     huge = F.greatest(F.abs(min_price), F.abs(max_price)) >= F.lit(MAX_STALL_PRICE)
     return F.when(huge | (bound.cast("double") >= count.cast("double")), count).otherwise(bound.cast("bigint"))
 
 
 def half_up_cents_py(y: float) -> float:
+    if abs(y) >= WHOLE_FROM:
+        return y / 100.0
     f = math.floor(y)
     return (f + (1 if y - f >= 0.5 else 0)) / 100.0
 

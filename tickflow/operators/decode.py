@@ -2,7 +2,7 @@
 
 A tick payload is good when it is one JSON object whose field names
 (case-sensitive, none repeated) are among symbol, price, volume and
-timestamp, with symbol text or null, price a JSON number, volume a JSON
+timestamp, with symbol text or null, price a JSON number that a double can hold, volume a JSON
 integer and timestamp null, epoch seconds (integer or decimal, truncated to
 the microsecond) or ISO-8601 text with zone.  Absent price or volume reads
 as 0, absent symbol or timestamp as null.  Anything else is a bad record,
@@ -38,6 +38,7 @@ def with_tick_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     types_ok = (
         kind["symbol"].isin(J.ABSENT, J.NULL, J.TEXT)
         & kind["price"].isin(J.ABSENT, J.INTEGER, J.NUMBER)
+        & (F.coalesce(F.abs(J.as_double(F.col("_f_price"))), F.lit(0.0)) < F.lit(float("inf")))
         & kind["volume"].isin(J.ABSENT, J.INTEGER)
         & (kind["timestamp"].isin(J.ABSENT, J.NULL) | F.col("_f_quote_ts").isNotNull())
     )

@@ -18,14 +18,13 @@ holding a large share of the log, so the fold is split:
 
 from __future__ import annotations
 
-import math
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.functions.rounding import fold_sorted_prices, stall_length
+from tickflow.functions.rounding import fold_sorted_prices, half_up_cents_py, stall_length
 from tickflow.operators.positions import DEFAULT_CHUNK_SIZE, offset_chunk
 
 GROUP_COLS = ("symbol", "window_start", "window_end")
@@ -106,8 +105,7 @@ def _running_average_kernel():
                 if n == 1:
                     a = 0.0
                 y = (a * (n - 1) + ps[i]) / n * 100.0
-                f = math.floor(y)
-                a = (f + (1 if y - f >= 0.5 else 0)) / 100.0
+                a = half_up_cents_py(y)
                 out[i] = a
             yield pdf.assign(average_price=pd.Series(out, index=pdf.index, dtype="float64"))
 

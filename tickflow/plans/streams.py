@@ -48,7 +48,8 @@ def tick_stream_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def tick_stream_to_summary_log(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "summarizer")
     ST.tick_stream_to_summary_log(
-        spark, _stream(spark, base_dir, "tick_log"), f"{work}/updates", f"{work}/quarantine", f"{work}/checkpoint"
+        # The whole backlog is one micro-batch, so files that landed out of offset order are still read in order.
+        spark, read_log(spark, table_path(base_dir, "tick_log"), streaming=True), f"{work}/updates", f"{work}/quarantine", f"{work}/checkpoint"
     )
     return ST.read_updates(spark, f"{work}/updates").select(*schemas.CHANGELOG_COLUMNS)
 

@@ -9,15 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-DEFAULT_TIMEOUT_S = 3600
-
 
 def run_available(
     stream: DataFrame,
     checkpoint_dir: str,
     foreach_batch=None,
     output_mode: str = "append",
-    timeout_s: int = DEFAULT_TIMEOUT_S,
     query_name: str | None = None,
 ) -> None:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
@@ -27,11 +24,9 @@ def run_available(
         writer = writer.foreachBatch(foreach_batch)
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if not finished:
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()

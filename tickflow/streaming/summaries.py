@@ -68,7 +68,10 @@ def summary_log_to_feed(
 
     saved_commits: the readers' saved positions so far; log_ends: per log
     partition, the offset after the last landed record, where a partition
-    the reader never committed starts.  Each batch writes its feed rows
+    the reader never committed starts.  The start positions are saved on the
+    first run and hold for all later ones; a partition that appears later is
+    read from its beginning.  Records may land in any order; one that was
+    delivered before is not delivered again.  Each batch writes its feed rows
     (with the JSON message, ISO-8601 times) and the reader's new positions,
     both replaced if the batch is retried.
     """
@@ -78,14 +81,19 @@ def summary_log_to_feed(
     initial = log_ends.join(known.select("log_partition"), "log_partition", "left_anti").select(
         "log_partition", F.col("end_offset").alias("next_offset")
     )
-    initial_starts = known.unionByName(initial)
+    starts_dir = f"{commits_dir.rstrip('/')}-start"
+    known.unionByName(initial).write.mode("ignore").parquet(starts_dir)
+    starts = spark.read.schema("log_partition int, next_offset long").parquet(starts_dir)
+    position = ["log_partition", "log_offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         mine = sinks.read_table(spark, commits_dir, COMMIT_SCHEMA, batch_id).drop(sinks.BATCH_COL)
-        later = R.reader_start_positions(mine, reader_id)
-        starts = initial_starts.join(later, "log_partition", "left_anti").unionByName(later)
-        updates = M.summary_table(M.decode_summary_log(R.tail_log(batch, starts)))
-        rows = updates.select(*schemas.FEED_COLUMNS).persist()
+        begun = batch.join(starts, "log_partition", "left").where("log_offset >= coalesce(next_offset, 0)").drop("next_offset")
+        updates = M.summary_table(M.decode_summary_log(begun))
+        low, high = batch.agg(F.min("log_offset"), F.max("log_offset")).first()
+        delivered = sinks.read_table(spark, feed_dir, FEED_SCHEMA, batch_id).where(F.col("log_offset").between(low, high))
+        rows = updates.select(*schemas.FEED_COLUMNS).join(delivered.select(*position), position, "left_anti")
+        rows = rows.select(*schemas.FEED_COLUMNS).persist()
         try:
             message = J.summary_json(
                 F.col("symbol"),
@@ -97,7 +105,9 @@ def summary_log_to_feed(
                 iso_times=True,
             )
             sinks.write_batch(rows.withColumn("message", message), feed_dir, batch_id)
-            advanced = rows.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
+            reached = rows.select("log_partition", (F.col("log_offset") + 1).alias("next_offset"))
+            reached = reached.unionByName(mine.select("log_partition", "next_offset"))
+            advanced = reached.groupBy("log_partition").agg(F.max("next_offset").alias("next_offset"))
             sinks.write_batch(
                 advanced.select(
                     F.lit(reader_id).alias("reader_id"), "log_partition", "next_offset", F.current_timestamp().alias("committed_at")

@@ -13,7 +13,6 @@ message log it mirrors; partitions run in parallel.
 
 from __future__ import annotations
 
-import math
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickflow import schemas
 from tickflow.functions import jsoncodec as J
+from tickflow.functions.rounding import half_up_cents_py
 from tickflow.operators import decode as D
 from tickflow.sources import sinks
 from tickflow.streaming.runner import run_available
@@ -169,8 +169,7 @@ def _partition_walker(size_us: int):
                 n += 1
                 v += int(vol)
                 y = (a * (n - 1) + price) / n * 100.0
-                f = math.floor(y)
-                a = (f + (1 if y - f >= 0.5 else 0)) / 100.0
+                a = half_up_cents_py(y)
                 windows[(key, start)] = [n, v, a]
                 out.append(("update", part, off, key, rec, start, stream_us, n, v, a, None, None))
         if stream_us is not None:
@@ -189,7 +188,7 @@ def _partition_walker(size_us: int):
                 )
             )
         cols = [f.name for f in _PARTITION_OUT.fields]
-        yield pd.DataFrame(out, columns=cols)
+        yield pd.DataFrame(out, columns=cols, dtype=object)
 
     return walk
 
