@@ -57,9 +57,9 @@ def repeated_bytes(texts, length):
     return gone
 
 
-@pytest.mark.parametrize("crowded", [500, 2])
+@pytest.mark.parametrize("crowded", [1 << 18, 100])
 def test_repeated_strings_against_every_window(spark, monkeypatch, crowded):
-    monkeypatch.setattr(repeat_index, "CROWDED", crowded)
+    monkeypatch.setattr(repeat_index, "CROWDED_BYTES", crowded)
     draw = random.Random(crowded)
     shared = [sentence(draw, 12) + "é" for _ in range(4)]
     texts = [None, "", "short", "ab" * 60, "x" * 45, "x" * 39, shared[0] * 3]

@@ -21,7 +21,7 @@ from tickflow.sources.workspace import materialize
 
 LENGTH = 400
 INDEX_BYTES = 1 << 20
-CROWDED = 500
+CROWDED_BYTES = 1 << 18
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -144,40 +144,47 @@ def repeated_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]
     return found
 
 
-def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of the wanted fragments under the anchor that indexes them.
+def _with_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts that hold wanted fragments, each with the list of them."""
+    per_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("wanted"))
+    return docs.join(per_doc, "doc_id").select("doc_id", "text", "wanted")
 
-    Fragments of a crowded anchor are cut anew with anchors nearly as long as the windows,
-    which sets apart texts that only share a shorter passage.
-    """
-    narrow = length - max(1, length // 10)
+
+def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes of the wanted fragments."""
 
     def run(batches):
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
-                rows = {name: [] for name in ("anchor", "doc_id", "start", "body")}
-
-                def add(anchor, doc, start, body, rows=rows):
-                    for name, value in zip(rows, (anchor, doc, start, body), strict=True):
-                        rows[name].append(value)
-
+                found = []
                 for row in batch.slice(lo, 256).to_pylist():
                     text = row["text"].encode()
-                    for f in row["wanted"]:
-                        body = text[f["start"] : f["stop"]]
-                        if f["crowded"]:
-                            anchors, starts, ends, _ = fragments(np.frombuffer(body, np.uint8), length, narrow)
-                            for a, s, e in zip(signed(anchors).tolist(), starts.tolist(), ends.tolist(), strict=True):
-                                add(a, row["doc_id"], f["start"] + s, body[s:e])
-                        else:
-                            add(f["anchor"], row["doc_id"], f["start"], body)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows["anchor"], pa.int64()), pa.array(rows["doc_id"], pa.int64()), pa.array(rows["start"], pa.int32()), pa.array(rows["body"], pa.binary())],
-                    ["anchor", "doc_id", "start", "body"],
-                )
-
-    per_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "stop", "crowded")).alias("wanted"))
-    return docs.join(per_doc, "doc_id").select("doc_id", "text", "wanted").mapInArrow(run, "anchor long, doc_id long, start int, body binary")
+                    found += [(f["anchor"], row["doc_id"], f["start"], text[f["start"] : f["stop"]]) for f in row["wanted"]]
+                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in columns], ["anchor", "doc_id", "start", "body"])
+
+    return _with_wanted(docs, wanted).mapInArrow(run, "anchor long, doc_id long, start int, body binary")
+
+
+def _common_windows(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Windows that occur more than once in the wanted fragments, counted by digest.
+
+    The count combines before its shuffle, so an anchor may have any number of fragments.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = batch.slice(row, 1).to_pylist()[0]
+                digests = SpanHasher(np.frombuffer(one["text"].encode(), np.uint8), seed=1).windows(length)
+                for f in one["wanted"]:
+                    place = np.arange(f["start"], min(f["stop"] - length + 1, len(digests)), dtype=np.int32)
+                    columns = [np.full(len(place), f["anchor"]), signed(digests[place]), np.full(len(place), one["doc_id"]), place]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "digest", "doc_id", "start"])
+
+    windows = materialize(_with_wanted(docs, wanted).mapInArrow(run, "anchor long, digest long, doc_id long, start int"), "crowded-windows")
+    again = windows.groupBy("anchor", "digest").count().where("count > 1")
+    return windows.join(again, ["anchor", "digest"], "left_semi").select("doc_id", "start", (F.col("start") + length).alias("stop"))
 
 
 def _indexed_spans(pieces: DataFrame, length: int) -> DataFrame:
@@ -208,7 +215,8 @@ def _indexed_spans(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (doc_id, start, stop in bytes) whose strings of `length` bytes also start anywhere else.
 
-    Spans of a document may overlap; together they cover exactly the repeated bytes.
+    Spans of a document may overlap; together they cover exactly the repeated bytes.  An anchor whose different
+    fragments exceed CROWDED_BYTES gets no index, which one task would have to hold; its windows are counted instead.
     """
     found = _all_fragments(docs, length)
     mixed = (F.min("digest") != F.max("digest")) | F.max("echo")
@@ -218,9 +226,10 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kinds = materialize(shared.groupBy("anchor", "digest", "mixed").agg(F.count("*").alias("n"), F.min(place).alias("one")), "fragment-kinds")
     copies = shared.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi").select("doc_id", "start", "stop")
     mixed = kinds.where("mixed")
-    crowd = mixed.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"))
+    crowd = mixed.groupBy("anchor").agg((F.sum(F.col("one.stop") - F.col("one.start")) > CROWDED_BYTES).alias("crowded"))
     wanted = mixed.join(crowd, "anchor").select("anchor", "one.*", "crowded")
-    return copies.unionAll(_indexed_spans(_cut_out(docs, wanted, length), length))
+    indexed = _indexed_spans(_cut_out(docs, wanted.where("not crowded")), length)
+    return copies.unionAll(indexed).unionAll(_common_windows(docs, wanted.where("crowded"), length))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
