@@ -166,6 +166,26 @@ def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return _with_wanted(docs, wanted).mapInArrow(run, "anchor long, doc_id long, start int, body binary")
 
 
+def _finer_fragments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The wanted fragments cut anew by anchors nearly as long as the windows, so that most pieces of near copies are equal."""
+
+    def run(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = batch.slice(row, 1).to_pylist()[0]
+                data = np.frombuffer(one["text"].encode(), np.uint8)
+                digests = SpanHasher(data, seed=1)
+                for f in one["wanted"]:
+                    body = data[f["start"] : f["stop"]]
+                    if len(body) >= length:
+                        anchor, start, end, echo = fragments(body, length, length - max(1, length // 10))
+                        start, end = start + f["start"], end + f["start"]
+                        columns = [signed(anchor), signed(digests.spans(start, end)), np.full(len(start), one["doc_id"]), start.astype(np.int32), end.astype(np.int32), echo]
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "digest", "doc_id", "start", "stop", "echo"])
+
+    return _with_wanted(docs, wanted).mapInArrow(run, "anchor long, digest long, doc_id long, start int, stop int, echo boolean")
+
+
 def _common_windows(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Windows that occur more than once in the wanted fragments, counted by digest.
 
@@ -216,9 +236,14 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (doc_id, start, stop in bytes) whose strings of `length` bytes also start anywhere else.
 
     Spans of a document may overlap; together they cover exactly the repeated bytes.  An anchor whose different
-    fragments exceed CROWDED_BYTES gets no index, which one task would have to hold; its windows are counted instead.
+    fragments exceed CROWDED_BYTES gets no index, which one task would have to hold: its fragments are cut finer, and
+    where that is not enough, their windows are counted.
     """
-    found = _all_fragments(docs, length)
+    return _settled(docs, _all_fragments(docs, length), length, finer=True)
+
+
+def _settled(docs: DataFrame, found: DataFrame, length: int, finer: bool) -> DataFrame:
+    """Repeated spans of the found fragments; finer tells whether crowded ones can still be cut finer."""
     mixed = (F.min("digest") != F.max("digest")) | F.max("echo")
     again = found.groupBy("anchor").agg(F.count("*").alias("n"), mixed.alias("mixed")).where("n > 1 or mixed").select("anchor", "mixed")
     shared = materialize(found.drop("echo").join(again, "anchor"), "shared-fragments")
@@ -229,7 +254,9 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     crowd = mixed.groupBy("anchor").agg((F.sum(F.col("one.stop") - F.col("one.start")) > CROWDED_BYTES).alias("crowded"))
     wanted = mixed.join(crowd, "anchor").select("anchor", "one.*", "crowded")
     indexed = _indexed_spans(_cut_out(docs, wanted.where("not crowded")), length)
-    return copies.unionAll(indexed).unionAll(_common_windows(docs, wanted.where("crowded"), length))
+    crowded = wanted.where("crowded")
+    rest = _settled(docs, _finer_fragments(docs, crowded, length), length, finer=False) if finer else _common_windows(docs, crowded, length)
+    return copies.unionAll(indexed).unionAll(rest)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
