@@ -68,6 +68,24 @@ def test_word_scores_and_byte_probabilities(spark, monkeypatch, common):
         assert (10 ** model.matching.log10(following)).sum() == pytest.approx(1)
 
 
+def test_strings_beyond_memory_count_in_full(spark):
+    texts = ["The cat and the dog", "the CAT sat", "a dog sat and sat", "a cat sat on a dog"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    strings = collections.Counter()
+    for text in texts[:3]:
+        padded = b"\xff" * 5 + text.lower().encode() + b"\xff"
+        strings.update(int.from_bytes(padded[i : i + 6]) for i in range(len(padded) - 5))
+    keys, numbers = (np.array(x) for x in zip(*sorted(strings.items()), strict=True))
+    whole = language_model.PartialMatching([language_model._endings(keys, numbers, order) for order in range(6)])
+    for held in (3, 1000):
+        model = language_model.fit_language_model(docs.where("doc_id < 3"), held)
+        assert len(model.matching.held[0]) <= held
+        for r in language_model.score_texts(docs, model).collect():
+            padded = b"\xff" * 5 + texts[r.doc_id].lower().encode() + b"\xff"
+            own = np.array([int.from_bytes(padded[i : i + 6]) for i in range(len(padded) - 5)])
+            assert r.score == pytest.approx(whole.log10(own).sum())
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id")

@@ -2,8 +2,9 @@
 
 The model predicts each byte from the longest context it knows.  A byte that never followed that context
 costs an escape to the next shorter one, where the bytes already ruled out are excluded.  The counts of all
-byte strings of the training texts are gathered in Spark; the strings frequent enough to fit the model's
-size become its trie, kept as one sorted table per context length.
+byte strings of the training texts are gathered in Spark and stay there as a table.  They are dealt out by the
+bytes before the last, so that each group holds every longer context it needs as a trie of its own.  The
+probabilities of the most frequent strings are held in memory; those of all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tickflow.sources.tables import table_path
 from tickflow.sources.workspace import materialize
 
 ORDER = 5
+#: Up to this context length, the strings are few enough whatever the corpus and go to every group.
+SHORT_ORDER = 2
 TRIE_STRINGS = 1_000_000
 COMMON_WORDS = 1 << 20
 
@@ -27,6 +30,8 @@ COMMON_WORDS = 1 << 20
 END = 0xFF
 
 _HELD_COUNTS = 1 << 21
+_LEAST_GROUPS = 512
+_GROUP_STRINGS = 1 << 17
 
 
 def byte_strings(piece, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -95,19 +100,28 @@ def _gather(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, most: int, least: int = 1) -> tuple[np.ndarray, np.ndarray, int]:
-    """Keys with their counts, from the lowest count (at least `least`) on that leaves no more than `most` keys, by key."""
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The lowest count from which on there are no more than `most` keys."""
     level = F.floor(F.log2("n") * 8)
-    total, limit = 0, least
-    for step, keys in sorted(counts.where(F.col("n") >= least).groupBy(level).count().collect(), reverse=True):
+    total = 0
+    for step, keys in sorted(counts.groupBy(level).count().collect(), reverse=True):
         total += keys
         if total > most:
-            limit = max(limit, int(np.floor(2 ** ((step + 1) / 8))) + 1)
-            break
-    table = counts.where(F.col("n") >= limit).select("key", "n").toArrow()
-    keys, numbers = (table.column(name).to_numpy() for name in ("key", "n"))
+            return int(np.floor(2 ** ((step + 1) / 8))) + 1
+    return 1
+
+
+def _sorted_table(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of a two-column table, by key."""
+    keys, values = (column.to_numpy() for column in pairs.toArrow().columns)
     order = np.argsort(keys)
-    return keys[order], numbers[order], limit
+    return keys[order], values[order]
+
+
+def _endings(keys: np.ndarray, numbers: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings cut to their last byte and the `order` bytes before it, with their counts."""
+    keys, place = np.unique(keys & ((1 << (8 * order + 8)) - 1), return_inverse=True)
+    return keys, np.bincount(place, numbers, len(keys)).astype(np.int64)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -119,11 +133,14 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class PartialMatching:
-    """Sorted strings and contexts by order, with the totals that escapes and exclusions need."""
+    """Sorted strings and contexts by order, with the totals that escapes and exclusions need.
 
-    def __init__(self, strings: list[tuple[np.ndarray, np.ndarray]]):
-        self.strings, self.contexts = [], []
-        for order, (keys, numbers) in enumerate(strings):
+    strings continue the orders of `shorter`, if that is given.
+    """
+
+    def __init__(self, strings: list[tuple[np.ndarray, np.ndarray]], shorter: PartialMatching | None = None):
+        self.strings, self.contexts = (list(shorter.strings), list(shorter.contexts)) if shorter else ([], [])
+        for order, (keys, numbers) in enumerate(strings, len(self.strings)):
             context, first = np.unique(keys >> 8, return_index=True)
             ends = np.append(first[1:], len(keys))
             sums = np.append(0, np.cumsum(numbers))
@@ -161,10 +178,45 @@ class PartialMatching:
         return score
 
 
+class StoredMatching:
+    """Partial matching over a stored table of string counts (key, n) of any size."""
+
+    def __init__(self, counts: DataFrame, held: int):
+        self.counts = counts
+        self.groups = max(_LEAST_GROUPS, counts.count() // _GROUP_STRINGS)
+        ending = F.col("key").bitwiseAND(F.lit((1 << (8 * SHORT_ORDER + 8)) - 1))
+        short = _sorted_table(counts.groupBy(ending.alias("key")).agg(F.sum("n").alias("n")))
+        self.short = PartialMatching([_endings(*short, order) for order in range(SHORT_ORDER + 1)])
+        frequent = counts.where(F.col("n") >= _least_count(counts, held)).select(F.col("key").alias("string"))
+        self.held = _sorted_table(self.look_up(frequent))
+
+    def look_up(self, strings: DataFrame) -> DataFrame:
+        """Each different string of a one-column table with its log10 probability: string and log10."""
+        short = self.short
+
+        def run(table: pa.Table) -> pa.Table:
+            keys, numbers = (table.column(name).to_numpy() for name in ("key", "n"))
+            asked = np.unique(keys[numbers == 0])
+            known = numbers > 0
+            longer = [_endings(keys[known], numbers[known], order) for order in range(SHORT_ORDER + 1, ORDER + 1)] if len(asked) else []
+            return pa.table({"string": asked, "log10": PartialMatching(longer, short).log10(asked)})
+
+        asked = strings.toDF("key").distinct().withColumn("n", F.lit(0).cast("long"))
+        before = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * SHORT_ORDER + 8)) - 1))
+        group = F.pmod(F.xxhash64(before), F.lit(self.groups)).alias("group")
+        return self.counts.select("key", "n").unionAll(asked).groupBy(group).applyInArrow(run, "string long, log10 double")
+
+    def log10(self, strings: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each string's last byte after the bytes before it."""
+        asked = self.counts.sparkSession.createDataFrame(pa.table({"string": strings}))
+        keys, values = _sorted_table(self.look_up(asked))
+        return values[_find(keys, strings)]
+
+
 class LanguageModel:
     """The partial-matching model with the training texts' word counts."""
 
-    def __init__(self, matching, words: DataFrame, common, tokens: int, distinct: int, texts: int):
+    def __init__(self, matching: StoredMatching, words: DataFrame, common, tokens: int, distinct: int, texts: int):
         self.matching, self.words, self.common = matching, words, common
         self.tokens, self.distinct, self.texts = tokens, distinct, texts
 
@@ -172,20 +224,28 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, trie_strings: int = TRIE_STRINGS) -> LanguageModel:
     """Learn from the whole texts of all given documents; null texts are empty.
 
-    trie_strings bounds the strings kept for each context length and with them the size of the model.
+    trie_strings bounds the strings whose probabilities are held in memory; it does not change any score.
     """
     counts = materialize(_gather(docs), "string-counts")
-    strings, limit = [], 1
-    full = counts.where("kind = 0")
-    for order in range(ORDER + 1):
-        own = full.groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * order + 8)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        keys, numbers, limit = _frequent(own if order < ORDER else full, trie_strings, limit)
-        strings.append((keys, numbers))
+    matching = StoredMatching(counts.where("kind = 0").select("key", "n"), trie_strings)
     words = counts.where("kind = 1").select(F.col("key").alias("word"), "n")
     texts = docs.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = _frequent(words.withColumnRenamed("word", "key"), COMMON_WORDS)[:2]
-    return LanguageModel(PartialMatching(strings), words, common, total + texts, distinct + (texts > 0), texts)
+    common = _sorted_table(words.where(F.col("n") >= _least_count(words, COMMON_WORDS)))
+    return LanguageModel(matching, words, common, total + texts, distinct + (texts > 0), texts)
+
+
+def _held_scores(piece, held: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Per text of a slice, the sum of the values of its strings in the table held, and the other strings."""
+    strings, first = byte_strings(piece)
+    distinct, place = np.unique(strings, return_inverse=True)
+    found = _find(held, distinct)
+    rare = np.flatnonzero((found < 0)[place])
+    borders = np.searchsorted(rare, np.append(first, len(strings)))
+    others = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(strings[rare]))
+    del strings
+    own = np.where(found >= 0, values[found] if len(values) else 0.0, 0.0)
+    return np.add.reduceat(own[place], first), others
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -193,18 +253,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns doc_id, n_tokens (words and the end), n_known (those that training texts have), base_score, the log10
     probability under add-one smoothed word counts, and score, the log10 probability of the text's bytes and its
-    end under partial matching.  Words too rare for the model's table are looked up by a join.
+    end under partial matching.  Words and strings too rare for the tables in memory are looked up by a join.
     """
-    matching, (common, numbers) = model.matching, model.common
+    (held, values), (common, numbers) = model.matching.held, model.common
     weights = np.log10(numbers + 1.0)
 
     def run(batches):
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for piece in text_slices(batch.column("text")):
-                strings, first = byte_strings(piece)
-                distinct, place = np.unique(strings, return_inverse=True)
-                score = np.add.reduceat(matching.log10(distinct)[place], first)
+                score, rare_strings = _held_scores(piece, held, values)
                 words, offsets = _words(piece)
                 kinds, place = np.unique(words, return_inverse=True)
                 found = _find(common, kinds)
@@ -220,25 +278,28 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         pa.array(np.diff(weight[offsets])),
                         pa.array(score),
                         lists,
+                        rare_strings,
                         pa.array(np.arange(row, row + piece.rows)),
                     ],
-                    ["doc_id", "words", "known", "weight", "score", "rare", "row"],
+                    ["doc_id", "words", "known", "weight", "score", "rare", "rare_strings", "row"],
                 )
                 row += piece.rows
 
-    schema = "doc_id long, words long, known long, weight double, score double, rare array<long>, row long"
+    schema = "doc_id long, words long, known long, weight double, score double, rare array<long>, rare_strings array<long>, row long"
     scored = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(model.words, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("extra"))
+    strings = scored.select("row", F.explode("rare_strings").alias("string"))
+    strings = strings.join(model.matching.look_up(strings.select("string")), "string").groupBy("row").agg(F.sum("log10").alias("rest"))
     ends = float(np.log10(model.texts + 1))
     per_token = float(np.log10(model.tokens + model.distinct + 1))
     n_tokens: Column = F.col("words") + 1
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "rare_strings").join(rare, "row", "left").join(strings, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(model.texts > 0)).alias("n_known"),
         (F.col("weight") + F.coalesce("extra", F.lit(0.0)) + ends - n_tokens * per_token).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"),
     )
 
 
