@@ -23,6 +23,17 @@ def test_later_passages_go_whatever_stands_before_them(spark):
         assert found[i].text.startswith(own[i][:-20]) and found[i].text.endswith(own[i][::-1][20:])
 
 
+def test_only_repeated_text_goes_where_no_spaces_stand(spark):
+    draw = random.Random(5)
+    shared, *own = ("".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(n)) for n in (150, 200, 200, 200, 200))
+    texts = [own[0] + shared + own[1], own[2] + shared + own[3]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in chunk_dedup.remove_repeats(docs).collect()}
+    assert found[0].text == texts[0]
+    assert found[1].text.startswith(own[2]) and found[1].text.endswith(own[3])
+    assert found[1].n_removed > 0.6 * len(shared.encode())
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body>
 <header><a href=/>Home</a></header><nav><ul><li><a href=a>Menu one</a><li><a href=b>Menu two</a></ul></nav>
 <div class="cookie-notice">We use cookies.</div>

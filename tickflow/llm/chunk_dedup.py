@@ -21,6 +21,7 @@ from tickflow.sources.tables import table_path
 MIN_CHUNK = 8
 MAX_CHUNK = 512
 MIN_PASSAGE = 120
+LONGEST_WORD = 64
 
 _GEAR = (byte_codes(7) >> np.uint64(56)).astype(np.uint8)
 _CUT_BITS = 4
@@ -92,25 +93,26 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("chunks"))
 
 
+def _narrowed(data: bytes, a: int, b: int) -> tuple[int, int]:
+    """The span without the parts of words at its ends; where no word ends near by, without parts of characters."""
+    starts = (i for i in range(a, min(a + LONGEST_WORD, b)) if i == 0 or data[i - 1] <= 0x20)
+    ends = (i for i in range(b, max(b - LONGEST_WORD, a), -1) if i == len(data) or data[i] <= 0x20)
+    start, end = next(starts, None), next(ends, None)
+    if start is None:
+        start = next((i for i in range(a, b) if data[i] & 0xC0 != 0x80), b)
+    if end is None:
+        end = next((i for i in range(b, a, -1) if data[i] & 0xC0 != 0x80), a)
+    return start, end
+
+
 def passages(data: bytes, starts: np.ndarray, lengths: np.ndarray, min_passage: int) -> list[tuple[int, int]]:
-    """Runs of adjoining repeated chunks with at least min_passage bytes, widened to whole words."""
+    """Runs of adjoining repeated chunks with at least min_passage bytes, narrowed to whole words or characters."""
     order = np.argsort(starts)
     starts, ends = starts[order], starts[order] + lengths[order]
     breaks = np.flatnonzero(starts[1:] != ends[:-1]) + 1
     begin, end = starts[np.append(0, breaks)], ends[np.append(breaks, len(ends)) - 1]
-    found: list[tuple[int, int]] = []
-    for a, b in zip(begin.tolist(), end.tolist(), strict=True):
-        if b - a < min_passage:
-            continue
-        while a > 0 and data[a - 1] > 0x20:
-            a -= 1
-        while b < len(data) and data[b] > 0x20:
-            b += 1
-        if found and a <= found[-1][1]:
-            found[-1] = (found[-1][0], b)
-        else:
-            found.append((a, b))
-    return found
+    runs = [_narrowed(data, a, b) for a, b in zip(begin.tolist(), end.tolist(), strict=True) if b - a >= min_passage]
+    return [(a, b) for a, b in runs if a < b]
 
 
 def remove_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE, carried: Sequence[str] = ()) -> DataFrame:
