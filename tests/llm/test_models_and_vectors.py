@@ -34,7 +34,7 @@ def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", "  two  spaces\n\n\tand tabs ", "It's 42°, naïve <s> 漢字 😀", "word " * 300, "  x \r\n", "a" * 1000]
+    texts = [None, "", "  two  spaces\n\n\tand tabs ", "It's 42°, naïve <s> 漢字 😀", "word " * 300, "  x \r\n", "a" * 1000, "a<|endoftext|>b  <|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(3)
     ids, room = collections.defaultdict(list), collections.defaultdict(int)
     pieces = packing.pack(docs, file, window=64).collect()

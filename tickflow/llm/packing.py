@@ -57,8 +57,28 @@ def _encoders(tokenizer_file: str):
     ]
 
 
+@lru_cache(maxsize=2)
+def _added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """The tokens that the file adds to its vocabulary, which stand for themselves wherever a text holds them."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f).get("added_tokens", ())}
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
 def encode(text: str, tokenizer_file: str) -> list[int]:
-    """Token ids of a text under a byte-level BPE tokenizer file; special tokens' names are ordinary text."""
+    """Token ids of a text under a byte-level BPE tokenizer file.
+
+    The few texts that hold an added token go through the tokenizers library, which knows the rules of such
+    tokens; for all others the encoders here give the same ids faster.
+    """
+    if any(token in text for token in _added_tokens(tokenizer_file)):
+        return _tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids
     return _encoders(tokenizer_file)[bool(_DOUBLE_SPACE.search(text))].encode_ordinary(text)
 
 
@@ -100,7 +120,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Data
 
 def _largest_id(tokenizer_file: str) -> int:
     with open(tokenizer_file, encoding="utf-8") as f:
-        return max(json.load(f)["model"]["vocab"].values())
+        ids = json.load(f)["model"]["vocab"].values()
+    return max([*ids, *_added_tokens(tokenizer_file).values()])
 
 
 def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
