@@ -130,3 +130,19 @@ def test_backfill_replaces_only_its_range(spark, odd_dir, tmp_path):
     _, got_out = spark_rows(after.filter(~in_range).select(*cols))
     _, want_out = spark_rows(full.filter(~in_range).withColumn("average_price", F.col("average_price") + 1).select(*cols))
     assert got_out == want_out
+
+
+def test_merge_splits_a_hot_partition(spark, tmp_path):
+    log = spark.range(800).selectExpr(
+        "'k' AS key", "'v' AS value", "0 AS log_partition", "id AS log_offset", "timestamp_seconds(id) AS record_ts"
+    )
+    table = str(tmp_path / "hot")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge_log(spark, table, log, merge_id=0, chunk_size=50)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    merged = read_log_table(spark, table)
+    assert merged.count() == 800
+    rows_by_file = [r["count"] for r in merged.groupBy(F.input_file_name()).count().collect()]
+    assert max(rows_by_file) < 800
