@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tickflow.llm import (
     chunk_dedup,
+    exact_copies,
+    importance,
     language,
     language_model,
     main_text,
@@ -64,12 +66,14 @@ def tables(request, spark, tmp_path_factory):
         (quality.document_quality, "documents"),
         (language_model.document_scores, "documents"),
         (packing.packed_documents, "documents"),
+        (exact_copies.document_copies, "documents"),
+        (importance.resampled_documents, "documents"),
     ],
 )
 def test_one_result_per_row(spark, tables, query, table):
     """Operators that compare documents leave out rows without an id; the others keep every row."""
     key = "page_id" if table == "pages" else "doc_id"
-    compares = query.__module__.rsplit(".", 1)[1] in ("chunk_dedup", "phrase_index", "repeat_index", "near_duplicates")
+    compares = query.__module__.rsplit(".", 1)[1] in ("chunk_dedup", "exact_copies", "phrase_index", "repeat_index", "near_duplicates")
     ids = [r[0] for r in spark.read.parquet(f"{tables}/{table}.parquet").select(key).collect() if r[0] is not None or not compares]
     found = query(spark, tables)
     if "start" in found.columns:
