@@ -49,6 +49,15 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert [room[i] for i in range(len(room) - 1)] == [64] * (len(room) - 1)
 
 
+@pytest.mark.parametrize("text", [" ", "\n", "a", "-", "漢", "a  ", "\u3000"], ids=repr)
+def test_ids_of_very_long_runs(text):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    long = f"start {text * 1_000_000} end"
+    assert packing.encode(long, file) == Tokenizer.from_file(file).encode(long, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("common", [1 << 20, 2])
 def test_word_scores_and_byte_probabilities(spark, monkeypatch, common):
     monkeypatch.setattr(language_model, "COMMON_WORDS", common)

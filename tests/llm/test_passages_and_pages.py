@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tickflow.llm import chunk_dedup, main_text
 
 
@@ -54,3 +56,31 @@ def test_article_without_what_surrounds_it():
         "Second point",
     ]
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<br>") == ""
+
+
+STORY = ["A headline", *(f"Paragraph {i} of the story, which is long enough to count as text of an article, as all of them are." for i in range(4)), "Short one."]
+LINKS = '<ul class=more><li><a href=1>Read this other one</a></li><li><a href=2>Read that other one</a></li></ul>'
+BESIDE = '<div class="ad">Buy this now, it is cheap.</div><div class="sidebar"><p>About us: we write this site.</p></div>'
+COMMENTS = '<div id="comments">' + "<article class=comment-body><p>A reader says that all of this is wrong and that they know better, at length.</p></article>" * 9 + "</div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="site-content has-sidebar"><article>{}</article>{}</div>',
+        '<div class="site-content has-sidebar"><div class=post>{}</div>{}</div>',
+        '<div class="elementor widget"><main>{}</main></div>{}',
+        '<main>{}{}</main>',
+        '<article>{}</article>{}',
+        '<div class=page><div class=text>{}</div>{}</div>',
+    ],
+)
+def test_names_and_marks_do_not_decide_alone(page):
+    """Wrappers named like side parts keep their article; links, adverts and comments go from marked articles too."""
+    story = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{x}</p>" for x in STORY[1:]) + LINKS
+    assert main_text.main_text(f"<body><nav><a href=0>Home</a></nav>{page.format(story, BESIDE + COMMENTS)}</body>").split("\n") == STORY
+
+
+def test_article_in_several_builder_blocks():
+    blocks = "".join(f'<div class="builder-widget-text"><p>{x}</p></div>' for x in STORY[1:5])
+    assert main_text.main_text(f'<body><div class=page>{blocks}</div><div class="widget">Follow us</div></body>').split("\n") == STORY[1:5]

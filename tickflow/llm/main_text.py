@@ -39,6 +39,12 @@ _BESIDE_NAME = re.compile(
     re.I,
 )
 
+#: Names of reader comments, which can hold more text than the article.
+_COMMENTS_NAME = re.compile(r"(?:^|\s)(?:comments?|disqus\w*|replies|comments?[_-](?:area|body|list|section|thread|wrapper))(?=$|\s)", re.I)
+
+#: A word that page builders also put into the names of the article's own blocks.
+_BUILDER_NAME = re.compile("widget", re.I)
+
 #: What an opening tag closes if it is still open: paragraphs end at blocks, items at the next item.
 _SIBLINGS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -49,10 +55,10 @@ _CONTAINERS = {"article", "body", "div", "section", "main", "ul", "ol", "dl", "t
 class Element:
     """A page element with the counts of its whole subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "beside", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "beside", "names", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Element | None, beside: bool):
-        self.tag, self.parent, self.beside = tag, parent, beside
+    def __init__(self, tag: str, parent: Element | None, beside: bool, names: str = ""):
+        self.tag, self.parent, self.beside, self.names = tag, parent, beside, names
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
@@ -78,8 +84,8 @@ class _Tree(HTMLParser):
         names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
         header = tag == "header" and not self._within({"article", "main"})
-        beside = tag in BESIDE or header or hidden or tag not in ("article", "main") and bool(names and _BESIDE_NAME.search(names))
-        node = Element(tag, self.at, self.at.beside or beside)
+        side_name = names if names and tag not in ("article", "main") and _BESIDE_NAME.search(names) else ""
+        node = Element(tag, self.at, self.at.beside or tag in BESIDE or header or hidden, side_name)
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -116,6 +122,8 @@ def _in_order(root: Element) -> list[Element]:
 
 def _measure(nodes: list[Element]) -> None:
     for node in reversed(nodes):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = 0.0
         for x in node.parts:
             if isinstance(x, str):
                 node.chars += len("".join(x.split()))
@@ -135,26 +143,61 @@ def _measure(nodes: list[Element]) -> None:
         node.sum = sum(x.density for x in node.parts if isinstance(x, Element) and x.tag not in INLINE and not x.beside) or node.density
 
 
+def _measured(root: Element) -> list[Element]:
+    nodes = _in_order(root)
+    _measure(nodes)
+    return nodes
+
+
+def _without_side_parts(root: Element) -> list[Element]:
+    """The page's elements, without those that are side parts by their name and by what they hold.
+
+    A name alone is not enough, for wrappers of the article may be called `has-sidebar`.  What surrounds the longest
+    marked article stays.  In it, or on a page without one, an element with half of the text and few links stays, and so
+    does a page builder's block that is as dense as its surroundings and holds a tenth of their text.
+    """
+    nodes = _measured(root)
+    for node in nodes:
+        node.beside = bool(node.names and _COMMENTS_NAME.search(node.names))
+    nodes = _measured(root)
+    article = max((n for n in nodes if n.tag in ("article", "main")), key=lambda n: n.chars, default=root)
+    around, node = {id(article)}, article
+    while node.parent is not None:
+        node = node.parent
+        around.add(id(node))
+    within = {id(n) for n in _in_order(article)}
+    for node in nodes:
+        if node.names and id(node) not in around:
+            wrapper = 2 * node.chars >= article.chars and 3 * node.link_chars <= node.chars and node.tags > 0
+            named_by_builder = not _BESIDE_NAME.search(_BUILDER_NAME.sub("", node.names))
+            own_block = named_by_builder and 10 * node.chars >= article.chars and node.density >= article.density
+            node.beside = id(node) not in within or not (wrapper or own_block)
+    return _measured(root)
+
+
 def _content(nodes: list[Element]) -> set[int]:
-    """Elements whose subtrees are the article.
+    """Elements whose subtrees are the article; lists of links among them are marked as side parts.
 
-    A page that marks its article up gives the whole element around the densest block; otherwise that
-    block and everything beside its path to the body that is as dense as the path, headings included.
+    That is the block whose child densities sum to the most, and what stands beside its path to the body and is as dense as
+    the path, headings included.  On a page that marks its article up, the path ends there, and parts without links need no density.
     """
     core = max((n for n in nodes if n.tag not in INLINE), key=lambda n: n.sum)
     path = [core]
-    while path[-1].parent is not None:
+    while path[-1].parent is not None and path[-1].tag not in ("article", "main"):
         path.append(path[-1].parent)
-    marked = next((n for n in path if n.tag in ("article", "main")), None)
-    if marked is not None:
-        return {id(marked)}
+    marked = path[-1].tag in ("article", "main")
     threshold = min(n.density for n in path)
-    chosen = {id(core)}
+    chosen = [core]
     for node, parent in zip(path, path[1:], strict=False):
         for x in parent.parts:
-            if isinstance(x, Element) and x is not node and not x.beside and (x.density >= threshold or re.fullmatch("h[1-6]", x.tag)):
-                chosen.add(id(x))
-    return chosen
+            if isinstance(x, Element) and x is not node and not x.beside:
+                if x.density >= threshold or re.fullmatch("h[1-6]", x.tag) or marked and not x.link_chars:
+                    chosen.append(x)
+    for top in chosen:
+        for x in _in_order(top):
+            if x.tag not in INLINE and x is not core and x.link_tags > 1 and 3 * x.link_chars > 2 * x.chars and x.density < threshold:
+                x.beside = True
+    return {id(x) for x in chosen}
 
 
 def _blocks(root: Element, chosen: set[int]) -> list[str]:
@@ -197,9 +240,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    nodes = _in_order(tree.root)
-    _measure(nodes)
-    return "\n".join(_blocks(tree.root, _content(nodes)))
+    return "\n".join(_blocks(tree.root, _content(_without_side_parts(tree.root))))
 
 
 def extract(pages: DataFrame) -> DataFrame:

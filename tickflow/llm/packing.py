@@ -29,6 +29,9 @@ END_ID = 1
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
+#: White space that the look-ahead of the general pattern would have to walk back over too often.
+_LONG_SPACE = re.compile(r"\s{100000}")
+
 
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on."""
@@ -74,12 +77,13 @@ def _tokenizer(tokenizer_file: str):
 def encode(text: str, tokenizer_file: str) -> list[int]:
     """Token ids of a text under a byte-level BPE tokenizer file.
 
-    The few texts that hold an added token go through the tokenizers library, which knows the rules of such
-    tokens; for all others the encoders here give the same ids faster.
+    The few texts that hold an added token or very long white space go through the tokenizers library, which knows
+    the rules of such tokens and takes any text; for all others the encoders here give the same ids faster.
     """
-    if any(token in text for token in _added_tokens(tokenizer_file)):
+    spaced = bool(_DOUBLE_SPACE.search(text))
+    if any(token in text for token in _added_tokens(tokenizer_file)) or spaced and _LONG_SPACE.search(text):
         return _tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids
-    return _encoders(tokenizer_file)[bool(_DOUBLE_SPACE.search(text))].encode_ordinary(text)
+    return _encoders(tokenizer_file)[spaced].encode_ordinary(text)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
