@@ -99,3 +99,11 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, similarity, block
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+
+
+@pytest.mark.parametrize("most", [1 << 13, 1])
+def test_likely_rows_hold_all_wanted_ones(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "_MOST_MAPS", most)
+    docs = spark.range(50_000).selectExpr("id * 7 as doc_id", "'x' as text")
+    found = {r.doc_id for r in near_duplicates._likely(docs, docs.where("doc_id % 10 = 0").select("doc_id")).collect()}
+    assert {7 * i for i in range(0, 50_000) if 7 * i % 10 == 0} <= found and len(found) < 20_000

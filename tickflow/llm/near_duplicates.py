@@ -29,6 +29,10 @@ _CIRCLE = 1 << 20
 _BLOCK_TEXTS = 1000
 _BLOCK_SHINGLES = 1 << 20
 
+_MAP_BITS = 1 << 15  # of one bitmap of Spark's bitmap functions
+_MOST_MAPS = 1 << 13
+_BITS_PER_ID = 16
+
 
 def banding(similarity: int) -> tuple[int, int]:
     """Bands and rows per band that miss a pair of just that similarity (in percent) with probability MISSED."""
@@ -168,6 +172,20 @@ def _groups(texts: DataFrame) -> DataFrame:
     return met.select("doc_id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """docs without most rows whose doc_id is not among ids.
+
+    A filter of one bit per hashed id, 32 MB at most, is tested where the rows are read, so that the texts of the
+    others are never shuffled.  It keeps every row that is wanted, and a few more.
+    """
+    maps = min(_MOST_MAPS, ids.count() * _BITS_PER_ID // _MAP_BITS + 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(maps * _MAP_BITS))
+    part, bit = F.floor(place / _MAP_BITS), place % _MAP_BITS
+    held = ids.select(part.alias("part"), bit.alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("map"))
+    byte = F.conv(F.hex(F.substring("map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("part", part).join(F.broadcast(held), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Groups of documents that links of at least `similarity` percent join.
 
@@ -189,7 +207,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
             shingles = [s.tobytes() for s in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shingles, pa.binary())], ["doc_id", "shingles"])
 
-    wanted = docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = materialize(groups.select("doc_id").distinct(), "candidates")
+    wanted = _likely(docs, candidates).join(candidates, "doc_id", "left_semi")
     members = groups.join(wanted.mapInArrow(sets, "doc_id long, shingles binary"), "doc_id")
     joined = components(_links(members, similarity))
     copies = first.where("copies > 1").select(*same, "first")
