@@ -1,4 +1,4 @@
-"""Chunked ranks, the stall bound and tiny chunks give the same answers as the model."""
+"""Hot windows with outlying prices give the same answers as the model, and only few of their ticks are folded."""
 
 import random
 from datetime import datetime, timedelta
@@ -45,15 +45,16 @@ def _model(rows):
     return model.fold_windows([t for t in marked if not t["is_late"]])
 
 
-@pytest.mark.parametrize("chunk_size", [3, 50, 1 << 20])
-def test_hot_window_with_tail(spark, chunk_size):
+@pytest.mark.parametrize(("chunk_size", "outlier"), [(3, 100.2), (50, 250.0), (50, 1e6), (1 << 20, -3e10)])
+def test_hot_window(spark, chunk_size, outlier):
     rng = random.Random(7)
     rows = []
     off = 0
-    # One hot window: 3,000 ticks in a 40-cent range, so most ticks lie past the stall bound.
+    # One hot window: 3,000 ticks in a 40-cent range with a few outliers, so most ticks leave the average as it is.
     for i in range(3000):
         off += rng.choice([1, 1, 2, 5])
-        rows.append(("HOT", round(100 + rng.uniform(0, 0.4), 2), rng.randint(0, 500), 0, off, i * 0.09))
+        price = outlier if i in (5, 1500, 2900) else round(100 + rng.uniform(0, 0.4), 2)
+        rows.append(("HOT", price, rng.randint(0, 500), 0, off, i * 0.09))
     # Other keys sharing the partition, with disorder and a late tick.
     for i in range(200):
         off += 1
@@ -72,6 +73,18 @@ def test_hot_window_with_tail(spark, chunk_size):
     assert got_cl == want_cl
 
 
+def test_few_ticks_of_a_hot_window_are_folded(spark):
+    from pyspark.sql import functions as F
+
+    from tickflow.operators.windowfold import rank_in_windows
+
+    price = F.when(F.col("id") == 7, 1e6).when(F.col("id") == 90_000, 9e9).otherwise(100 + F.pmod(F.xxhash64("id"), F.lit(40)) / 100)
+    ticks = spark.range(100_000).select(F.col("id").alias("log_offset"), F.lit(1).alias("volume"), price.alias("price"), F.lit("HOT").alias("symbol"))
+    assert rank_in_windows(ticks, ["symbol"], ["log_offset"]).where("_folds").count() < 40_000
+    calm = ticks.where("log_offset not in (7, 90000)")
+    assert rank_in_windows(calm, ["symbol"], ["log_offset"]).where("_folds").count() < 200
+
+
 def test_fold_cases():
     from tickflow.functions.rounding import running_averages_py
 

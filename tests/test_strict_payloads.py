@@ -2,7 +2,9 @@
 
 import pytest
 
-from tickflow.functions.rounding import fold_sorted_prices, running_averages_py
+from pyspark.sql import functions as F
+
+from tickflow.functions.rounding import fold_ranked_prices, running_averages_py
 from tickflow.operators.decode import with_tick_payload
 
 BROKEN = ['{"price":1}{"price":2}', '{"price":1} x}', "{'price':1}", '{"symbol":"a\tb","price":1}', '[{"price":1}]', '{"price":1},{"price":2}', '{"price":1', "null", "", "{}]", '{"price":NaN}']
@@ -19,5 +21,5 @@ def test_only_one_complete_object_is_a_tick(spark):
 
 @pytest.mark.parametrize("prices", [[1e17, 3e17, 5.0], [1e300, -1e300], [0.005, 0.015, -0.005]])
 def test_average_of_any_price(spark, prices):
-    rows = spark.createDataFrame([([(p,) for p in prices],)], "prices array<struct<price:double>>")
-    assert rows.select(fold_sorted_prices(rows.prices)).first()[0] == running_averages_py(prices)[-1]
+    rows = spark.createDataFrame([(list(enumerate(prices, 1)),)], "prices array<struct<_n:long,price:double>>")
+    assert rows.select(fold_ranked_prices(rows.prices, F.lit(0.0))).first()[0] == running_averages_py(prices)[-1]

@@ -17,14 +17,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A step of the fold cannot move the average once (price range + 1 cent) * 100 / n
-# is below this many cents: the exact quotient then lies strictly inside the
-# half-cent around the current average, with ample room for rounding error.
-STALL_MARGIN_CENTS = 0.49
+# A step moves the average only when the price is half a cent per tick away from it.  The average itself strays from the
+# plain mean by up to half as much, through all the roundings before; so this much, per tick, is safe.
+STILL_PER_TICK = 0.0025
 
-# Prices at or above this size fold every tick: the stall argument needs the
-# double rounding error of a*(n-1)+p to stay far below a cent.
-MAX_STALL_PRICE = 1e9
+# Relative error of the double arithmetic on prices, summed up over a window.
+SUM_ERROR = 2.0**-47
 
 # From this size on every double is a whole number, so there is nothing to round.
 WHOLE_FROM = 2.0**53
@@ -43,34 +41,22 @@ def fold_step(average: Column, count_before: Column, price: Column) -> Column:
     return half_up_cents((average * count_before + price) / (count_before + F.lit(1)) * F.lit(100.0))
 
 
-def fold_sorted_prices(prices: Column, price_field: str = "price") -> Column:
-    """Final average of an array of structs already sorted in arrival order."""
-    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("a"))
-    return F.aggregate(
-        prices,
-        zero,
-        lambda acc, x: F.struct(
-            (acc["n"] + F.lit(1)).alias("n"),
-            fold_step(acc["a"], acc["n"], x[price_field]).alias("a"),
-        ),
-        lambda acc: acc["a"],
-    )
-
-
-def stall_length(min_price: Column, max_price: Column, count: Column) -> Column:
-    """How many leading ticks of a window can still move its average.
-
-    With every price of the window in [min_price, max_price], the average
-    stays in that range (to the cent), so a step n with
-    (max - min + 0.01) * 100 / n <= STALL_MARGIN_CENTS leaves it unchanged.
-    Only the first ceil((max - min + 0.01) * 100 / margin) ticks need the
-    sequential fold; every later tick keeps the average as it is.
+def fold_ranked_prices(ticks: Column, start: Column) -> Column:
+    """Final average of an array of structs (_n, price) sorted by _n, from `start` on.
+
+    _n is the tick's rank in its window; ticks that cannot move the average may be missing.
+    """
+    return F.aggregate(ticks, start, lambda a, x: fold_step(a, x["_n"] - F.lit(1), x["price"]))
+
+
+def can_move(price: Column, count: Column, price_sum: Column, size_sum: Column) -> Column:
+    """Whether the tick of rank `count` can change its window's rounded average.
+
+    price_sum and size_sum are the sums of prices and of absolute prices up to and including the tick.  A tick close
+    enough to the mean of the earlier ones leaves the average as it is, the closer the fewer there are.
     """
-    ticks = (max_price - min_price + F.lit(0.01)) * F.lit(100.0) / F.lit(STALL_MARGIN_CENTS)
-    bound = F.ceil(F.least(ticks, F.lit(WHOLE_FROM)))
-    # Beyond this magnitude rounding error in a*(n-1)+p nears a cent; fold all.
-    huge = F.greatest(F.abs(min_price), F.abs(max_price)) >= F.lit(MAX_STALL_PRICE)
-    return F.when(huge | (bound.cast("double") >= count.cast("double")), count).otherwise(bound.cast("bigint"))
+    mean = (price_sum - price) / F.greatest(count - F.lit(1), F.lit(1))
+    return F.abs(price - mean) >= count * F.lit(STILL_PER_TICK) - size_sum * F.lit(SUM_ERROR)
 
 
 def half_up_cents_py(y: float) -> float:

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from tickflow import schemas
 from tickflow.functions import jsoncodec as J
-from tickflow.functions.rounding import fold_sorted_prices
 from tickflow.operators import decode as D
 from tickflow.operators import readers as R
 from tickflow.operators import summarylog as M
@@ -151,9 +150,9 @@ def watermark_summary_stream(log_stream: DataFrame, size: str = "5 minutes", del
 
     Unlike the per-partition stream-time rule, the watermark is global and
     advances between micro-batches, so which ticks count as late depends on
-    how the stream is cut.  Each window is its own state row, keeping its
-    prices until the watermark passes its end; the rounded running average
-    is folded over them in offset order on every update.
+    how the stream is cut.  Each window is its own state row of fixed size: the
+    count and the sums of volume and price.  The average is the plain mean rounded
+    once to cents, since the order-dependent one would need every price in the state.
     """
     ticks = (
         D.with_tick_payload(log_stream)
@@ -169,12 +168,12 @@ def watermark_summary_stream(log_stream: DataFrame, size: str = "5 minutes", del
         .agg(
             F.count(F.lit(1)).alias("tick_count"),
             F.sum("volume").alias("total_volume"),
-            F.collect_list(F.struct("log_offset", "log_partition", "price")).alias("_prices"),
+            F.avg("price").alias("_mean"),
         )
     )
     return agg.select(
         "symbol",
-        fold_sorted_prices(F.array_sort("_prices")).alias("average_price"),
+        F.round("_mean", 2).alias("average_price"),
         "total_volume",
         "tick_count",
         F.col("w.start").alias("window_start"),
