@@ -130,9 +130,8 @@ def test_coalesced_stream_keeps_last_update_of_each_window(spark, data_root, tmp
     base = os.path.join(data_root, "odd")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(landing, tick_pieces)
-    ST.tick_stream_to_summary_log(
-        spark, _log_stream(spark, landing), f"{out}/updates", f"{out}/bad", f"{out}/ckpt", coalesce=True
-    )
+    stream = read_log(spark, landing, streaming=True, maxFilesPerTrigger=3)
+    ST.tick_stream_to_summary_log(spark, stream, f"{out}/updates", f"{out}/bad", f"{out}/ckpt", coalesce=True)
     updates = ST.read_updates(spark, f"{out}/updates").drop("value")
     changelog = PT.window_changelog(spark, base)
     # Every published row is a changelog row, and the final row of each window is published.
@@ -176,3 +175,113 @@ def test_watermark_drops_ticks_behind_the_global_watermark(spark, tmp_path):
     # The global watermark trails the batches: A@20 and A@30 still count, A@40 is
     # dropped.  The per-partition stream-time rule would have kept only A@10.
     assert got == {("A", 3), ("B", 1)}
+
+
+PAYLOAD = '{{"symbol":"{}","price":{},"volume":1}}'
+
+
+def made_up_log(rows):
+    """Landed tick-log rows (key, price, partition, offset, seconds), invented for the test."""
+    from datetime import datetime, timedelta, timezone
+
+    start = datetime(2024, 1, 15, 10, 30, tzinfo=timezone.utc)
+    schema = pa.schema(
+        [("key", pa.string()), ("value", pa.string()), ("log_partition", pa.int32()), ("log_offset", pa.int64()), ("record_ts", pa.timestamp("us", tz="UTC"))]
+    )
+    names = schema.names
+    return pa.Table.from_pylist(
+        [dict(zip(names, (key, PAYLOAD.format(key, price), part, offset, start + timedelta(seconds=sec)), strict=True)) for key, price, part, offset, sec in rows], schema
+    )
+
+
+def test_records_landing_behind_are_accounted_for(spark, tmp_path):
+    """Offsets 10-19 land first, then 0-9, then copies of some of both: each record ends up in one place."""
+    rows = [("A", 10 + i, 0, i, i) for i in range(20)]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    args = (f"{out}/updates", f"{out}/bad", f"{out}/ckpt")
+    land(landing, [made_up_log(rows[10:])])
+    ST.tick_stream_to_summary_log(spark, _log_stream(spark, landing), *args)
+    land(landing, [made_up_log(rows[:10]), made_up_log(rows[5:15])], start_index=1)
+    ST.tick_stream_to_summary_log(spark, _log_stream(spark, landing), *args)
+    outcomes = sorted((r.log_offset, r.outcome) for r in ST.read_outcomes(spark, f"{out}/updates").collect())
+    assert outcomes == [(i, "out_of_order" if i < 10 else "published") for i in range(20)]
+    assert ST.read_updates(spark, f"{out}/updates").count() == 10
+    from tickflow.sources import sinks
+
+    held = sinks.read_table(spark, f"{out}/bad", ST.BAD_RECORD_SCHEMA).collect()
+    assert sorted((r.log_offset, r.reason, r.value) for r in held) == [(i, "out_of_order", PAYLOAD.format("A", 10 + i)) for i in range(10)]
+
+
+def test_only_open_windows_stay_in_state(spark, tmp_path):
+    from tickflow.streaming import progress as P
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    rows = [("A", 1, 0, 0, 10), ("B", 2, 1, 0, 10), ("A", 3, 0, 1, 400), ("A", 5, 0, 2, 20), ("A", 4, 0, 3, 410)]
+    land(landing, [made_up_log(rows[:2]), made_up_log(rows[2:])])
+    ST.tick_stream_to_summary_log(spark, _log_stream(spark, landing), f"{out}/u", f"{out}/bad", f"{out}/ckpt")
+    held = P.read_state(spark, f"{out}/u-windows", ST.WINDOW_SCHEMA, 2).collect()
+    assert sorted((r.symbol, r.tick_count, r.average_price, r.price_sum) for r in held) == [("A", 2, 3.5, 7.0), ("B", 1, 2.0, 2.0)]
+
+
+def test_job_goes_on_in_its_work_folder(spark, data_root, tmp_path, tick_pieces):
+    """A second run reads only new files and gives the result of one run; a timed trigger publishes each window's last update."""
+    from tickflow.plans import streams
+
+    base, once = str(tmp_path / "base"), os.path.join(data_root, "odd")
+    land(f"{base}/tick_log.parquet", tick_pieces[:3])
+    streams.tick_stream_to_table(spark, base, f"{base}/table")
+    streams.tick_stream_to_summary_log(spark, base, f"{base}/summaries", every="1 second", seconds=1)
+    land(f"{base}/tick_log.parquet", tick_pieces[3:], start_index=3)
+    cols, got = spark_rows(streams.tick_stream_to_table(spark, base, f"{base}/table"))
+    assert got == spark_rows(PT.tick_log_to_table(spark, once).select(*cols))[1]
+    updates = streams.tick_stream_to_summary_log(spark, base, f"{base}/summaries", every="1 second", seconds=1)
+    last = updates.groupBy("symbol", "window_start").agg({"tick_count": "max"}).withColumnRenamed("max(tick_count)", "tick_count")
+    summary = PT.window_summary(spark, once)
+    cols, got = spark_rows(updates.join(last, ["symbol", "window_start", "tick_count"], "left_semi").select(*summary.columns))
+    assert got == spark_rows(summary)[1]
+
+
+def test_chain_from_quotes_to_feed_with_stops(spark, data_root, tmp_path):
+    """Every stage is stopped once between two landings, and the first one writes a batch again."""
+    from pyspark.sql import functions as F
+
+    from tickflow.streaming import chain
+
+    base, work, landing = os.path.join(data_root, "odd"), str(tmp_path / "work"), str(tmp_path / "landing")
+    watchlist = read_watchlist(spark, os.path.join(base, "watchlist.parquet"))
+    responses = lambda: read_quote_responses(spark, landing, streaming=True)
+    pieces = split_by(pq.read_table(os.path.join(base, "quote_responses.parquet")), "seq", 4)
+    land(landing, pieces[:1])
+    chain.quotes_to_ticks(spark, responses(), watchlist, work)
+    land(landing, pieces[1:2], start_index=1)
+    chain.quotes_to_ticks(spark, responses(), watchlist, work)
+    chain.ticks_to_summaries(spark, work)
+    for name in ("1", ".1.crc"):  # as if the job had stopped before the batch was committed
+        os.remove(f"{work}/checkpoints/quotes/commits/{name}")
+    land(landing, pieces[2:3], start_index=2)
+    chain.quote_stream_to_feed(spark, responses(), watchlist, work)
+    land(landing, [*pieces[3:], pieces[0].slice(0, 30)], start_index=3)
+    feed = chain.quote_stream_to_feed(spark, responses(), watchlist, work)
+
+    summary = PQ.quotes_to_window_summary(spark, base)
+    windows = feed.groupBy("symbol", "window_start").agg(
+        F.max_by(F.struct(*summary.columns), "tick_count").alias("last"), F.count("*").alias("n"), F.count_distinct("tick_count").alias("different")
+    )
+    assert windows.where("n != last.tick_count or n != different").count() == 0
+    assert spark_rows(windows.select("last.*"))[1] == spark_rows(summary)[1]
+
+
+def test_compaction_keeps_the_window_state(spark, data_root, tmp_path):
+    """Also where the last compaction stopped before it was complete."""
+    from tickflow.sources import sinks
+
+    base = os.path.join(data_root, "odd")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(landing, split_by(pq.read_table(os.path.join(base, "summary_log.parquet")), "record_ts", 5))
+    SS.upsert_window_state(spark, _log_stream(spark, landing), f"{out}/state", f"{out}/ckpt", compact_after=2)
+    assert sinks.read_table(spark, f"{out}/state-bases", SS._BASE_SCHEMA).count() == 2
+    stored = SS._stored_window_state(spark, f"{out}/state")
+    assert {r[0] for r in stored.select(sinks.BATCH_COL).distinct().collect()} == {3, 4}
+    sinks.write_batch(stored.limit(3).drop(sinks.BATCH_COL), f"{out}/state-base", 4)
+    cols, got = spark_rows(SS.read_window_state(spark, f"{out}/state"))
+    assert got == spark_rows(PS.latest_window_state(spark, base).select(*cols))[1]

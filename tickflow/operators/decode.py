@@ -64,13 +64,15 @@ def with_tick_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
 def decode_tick_log(log: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Every distinct record of a tick log with its decoded fields and reason.
 
-    reason is null for good records.  The result keeps the helper column
+    reason is null for good records.  Payloads are parsed where they are read, so the shuffle that brings copies together
+    moves typed columns; only bad records keep their raw value.  The result keeps the helper column
     _chunk and is partitioned by (log_partition, _chunk).
     """
-    decoded = with_tick_payload(distinct_positions(log, chunk_size))
-    return decoded.select(
-        "key", "value", "symbol", "price", "volume", "quote_ts", "log_partition", "log_offset", "record_ts", CHUNK, REASON
+    raw_if_bad = F.when(F.col(REASON).isNotNull(), F.col("value")).alias("value")
+    decoded = with_tick_payload(log).select(
+        "key", raw_if_bad, "symbol", "price", "volume", "quote_ts", "log_partition", "log_offset", "record_ts", REASON
     )
+    return distinct_positions(decoded, chunk_size)
 
 
 def good_ticks(decoded: DataFrame) -> DataFrame:

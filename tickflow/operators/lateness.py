@@ -77,16 +77,21 @@ def mark_late(
     order_col: str = "log_offset",
     time_col: str = "record_ts",
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    clocks: DataFrame | None = None,
 ) -> DataFrame:
     """Add window_start, window_end, stream_time and is_late to keyed ticks.
 
     ticks must hold one row per position (partition_col, order_col).  Rows
     that carry _chunk (from distinct_positions) keep their layout; others
-    are chunked and shuffled here.
+    are chunked and shuffled here.  clocks (partition_col, clock) holds the stream
+    time that earlier ticks of a partition have reached.
     """
     if CHUNK not in ticks.columns:
         ticks = ticks.withColumn(CHUNK, offset_chunk(F.col(order_col), chunk_size)).repartition(partition_col, CHUNK)
     timed = chunked_running_max(ticks, [partition_col], order_col, time_col, "stream_time")
+    if clocks is not None:
+        timed = timed.join(clocks.select(partition_col, "clock"), partition_col, "left")
+        timed = timed.withColumn("stream_time", F.greatest("stream_time", "clock")).drop("clock")
     start = window_start(F.col(time_col), size_seconds)
     return (
         timed.withColumn("window_start", start)

@@ -38,6 +38,7 @@ JOBS = {
     "tick_stream_to_table": streams.tick_stream_to_table,
     "tick_stream_to_summary_log": streams.tick_stream_to_summary_log,
     "quote_stream_to_tick_log": streams.quote_stream_to_tick_log,
+    "quote_stream_to_feed": streams.quote_stream_to_feed,
     "window_summary_watermark": streams.window_summary_watermark,
     "tick_log_merge": streams.tick_log_merge,
     "tick_log_to_summary_log": streams.tick_log_to_summary_log,

@@ -1,9 +1,9 @@
 """Restartable streaming and table-writing jobs, run over everything landed.
 
-Each job reads its sources as streams (or writes tables), keeps its
-checkpoint and output in a fresh folder under the session's checkpoint
-directory, runs until everything available is processed, and returns the
-output table it wrote.
+Each job reads its sources as streams (or writes tables), keeps its checkpoint, state and output in a work folder, and
+returns the output table it wrote.  Given the work folder of an earlier run, a job goes on where that run stopped and reads only what
+has landed since; without one it starts afresh in a new folder under the session's checkpoint
+directory.  With an interval in `every` a job keeps following its source instead of ending; see run_stream.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
-from tickflow.functions import jsoncodec as J
 from tickflow.operators import decode as D
 from tickflow.operators import diagnostics as G
 from tickflow.operators import merge as MG
@@ -22,6 +21,7 @@ from tickflow.plans.summaries import FEED_READER, reader_commits
 from tickflow.sources import sinks
 from tickflow.sources.tables import read_log, read_quote_responses, read_watchlist, table_path
 from tickflow.sources.workspace import new_work_dir
+from tickflow.streaming import chain
 from tickflow.streaming import quotes as SQ
 from tickflow.streaming import summaries as SS
 from tickflow.streaming import ticks as ST
@@ -37,39 +37,61 @@ def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_log(spark, path, streaming=True, maxFilesPerTrigger=FILES_PER_TRIGGER)
 
 
-def tick_stream_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "tick-table")
-    ST.tick_stream_to_table(
-        spark, _stream(spark, base_dir, "tick_log"), f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoint"
-    )
+def tick_stream_to_table(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, every: str | None = None, seconds: float | None = None
+) -> DataFrame:
+    """The typed tick table, kept up as the tick log lands."""
+    work = work_dir or new_work_dir(spark, "tick-table")
+    log = _stream(spark, base_dir, "tick_log")
+    ST.tick_stream_to_table(spark, log, f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoint", every, seconds)
     return sinks.read_table(spark, f"{work}/ticks", ST.TICK_TABLE_SCHEMA).select(*schemas.TICK_COLUMNS)
 
 
-def tick_stream_to_summary_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "summarizer")
+def tick_stream_to_summary_log(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, every: str | None = None, seconds: float | None = None
+) -> DataFrame:
+    """The summary log, kept up as the tick log lands; with `every` it publishes each window's last update per interval."""
+    work = work_dir or new_work_dir(spark, "summarizer")
+    # All that has landed is one micro-batch, so files that landed out of offset order are still read in order.
+    log = read_log(spark, table_path(base_dir, "tick_log"), streaming=True)
     ST.tick_stream_to_summary_log(
-        # The whole backlog is one micro-batch, so files that landed out of offset order are still read in order.
-        spark, read_log(spark, table_path(base_dir, "tick_log"), streaming=True), f"{work}/updates", f"{work}/quarantine", f"{work}/checkpoint"
+        spark, log, f"{work}/updates", f"{work}/quarantine", f"{work}/checkpoint", coalesce=every is not None, every=every, seconds=seconds
     )
     return ST.read_updates(spark, f"{work}/updates").select(*schemas.CHANGELOG_COLUMNS)
 
 
-def quote_stream_to_tick_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "quote-intake")
+def quote_stream_to_tick_log(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, every: str | None = None, seconds: float | None = None
+) -> DataFrame:
+    """The keyed tick log, kept up as quote responses land."""
+    work = work_dir or new_work_dir(spark, "quote-intake")
     watchlist = read_watchlist(spark, table_path(base_dir, "watchlist"))
+    responses = _stream(spark, base_dir, "quote_responses")
     SQ.quote_stream_to_tick_log(
-        spark,
-        _stream(spark, base_dir, "quote_responses"),
-        watchlist,
-        f"{work}/ticks",
-        f"{work}/rejects",
-        f"{work}/checkpoint",
+        spark, responses, watchlist, f"{work}/ticks", f"{work}/rejects", f"{work}/checkpoint", every=every, seconds=seconds
     )
     return SQ.read_ticks(spark, f"{work}/ticks").select(*schemas.QUOTE_TICK_COLUMNS)
 
 
-def summary_log_to_feed(spark: SparkSession, base_dir: str, reader_id: str = FEED_READER) -> DataFrame:
-    work = new_work_dir(spark, "feed")
+def quote_stream_to_feed(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The whole chain from landed quote responses to the dashboard feed, each stage going on where it stopped."""
+    work = work_dir or new_work_dir(spark, "quote-feed")
+    # Responses are numbered in landing order; one micro-batch keeps that order whatever the files are.
+    responses = read_quote_responses(spark, table_path(base_dir, "quote_responses"), streaming=True)
+    feed = chain.quote_stream_to_feed(spark, responses, read_watchlist(spark, table_path(base_dir, "watchlist")), work)
+    return feed.select(*schemas.SUMMARY_COLUMNS)
+
+
+def summary_log_to_feed(
+    spark: SparkSession,
+    base_dir: str,
+    reader_id: str = FEED_READER,
+    work_dir: str | None = None,
+    every: str | None = None,
+    seconds: float | None = None,
+) -> DataFrame:
+    """One reader's dashboard feed, kept up as the summary log lands."""
+    work = work_dir or new_work_dir(spark, "feed")
     landed = read_log(spark, table_path(base_dir, "summary_log"))
     ends = landed.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
     SS.summary_log_to_feed(
@@ -81,18 +103,25 @@ def summary_log_to_feed(spark: SparkSession, base_dir: str, reader_id: str = FEE
         f"{work}/feed",
         f"{work}/commits",
         f"{work}/checkpoint",
+        every,
+        seconds,
     )
     return SS.read_feed(spark, f"{work}/feed").select(*schemas.FEED_COLUMNS)
 
 
-def latest_window_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "window-state")
-    SS.upsert_window_state(spark, _stream(spark, base_dir, "summary_log"), f"{work}/state", f"{work}/checkpoint")
+def latest_window_state(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, every: str | None = None, seconds: float | None = None
+) -> DataFrame:
+    """The current summary of every window, kept up as the summary log lands."""
+    work = work_dir or new_work_dir(spark, "window-state")
+    log = _stream(spark, base_dir, "summary_log")
+    SS.upsert_window_state(spark, log, f"{work}/state", f"{work}/checkpoint", every=every, seconds=seconds)
     return SS.read_window_state(spark, f"{work}/state")
 
 
-def window_summary_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "watermark-summary")
+def window_summary_watermark(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Window summaries under a global watermark, kept up as the tick log lands."""
+    work = work_dir or new_work_dir(spark, "watermark-summary")
     SS.window_summary_watermark(spark, _stream(spark, base_dir, "tick_log"), f"{work}/summaries", f"{work}/checkpoint")
     return SS.read_watermark_summary(spark, f"{work}/summaries")
 
@@ -115,18 +144,8 @@ def tick_log_to_summary_log(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded_all = tick_jobs.decoded_ticks(spark, base_dir, keep_value=True)
     decoded = decoded_all.drop("value")
     marked = tick_jobs.marked_ticks(spark, base_dir, decoded=decoded)
-    updates = S.window_changelog(marked).withColumn(
-        "value",
-        J.summary_json(
-            F.col("symbol"),
-            F.col("average_price"),
-            F.col("total_volume"),
-            F.col("tick_count"),
-            F.col("window_start"),
-            F.col("window_end"),
-        ),
-    )
-    updates.withColumn("key", F.col("symbol")).write.mode("overwrite").partitionBy("log_partition").parquet(f"{work}/summary_log")
+    updates = ST.as_summary_log(S.window_changelog(marked))
+    updates.write.mode("overwrite").partitionBy("log_partition").parquet(f"{work}/summary_log")
     D.bad_records(decoded_all).write.mode("overwrite").parquet(f"{work}/quarantine")
     G.tick_drop_accounting(log, decoded, marked).write.mode("overwrite").parquet(f"{work}/drops")
     written = spark.read.parquet(f"{work}/summary_log")

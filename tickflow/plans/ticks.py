@@ -17,7 +17,7 @@ from tickflow.operators import diagnostics as G
 from tickflow.operators import lateness as L
 from tickflow.operators import summary as S
 from tickflow.operators.positions import CHUNK, distinct_positions
-from tickflow.sources.tables import read_log, table_path
+from tickflow.sources.tables import read_log, spread, table_path
 from tickflow.sources.tables_out import replace_summary_range, write_table
 from tickflow.sources.workspace import materialize, new_work_dir
 
@@ -28,7 +28,7 @@ def tick_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decoded_ticks(spark: SparkSession, base_dir: str, keep_value: bool = False) -> DataFrame:
     """Every distinct tick-log record, decoded (raw value only with keep_value); materialized."""
-    decoded = D.decode_tick_log(tick_log(spark, base_dir)).drop(CHUNK)
+    decoded = D.decode_tick_log(spread(tick_log(spark, base_dir))).drop(CHUNK)
     return materialize(decoded if keep_value else decoded.drop("value"), "decoded-ticks")
 
 
@@ -51,7 +51,7 @@ def marked_ticks(
 
 
 def tick_log_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.tick_log_to_table(tick_log(spark, base_dir))
+    return D.tick_log_to_table(spread(tick_log(spark, base_dir)))
 
 
 def publish_tick_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def publish_tick_table(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def tick_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.tick_bad_records(tick_log(spark, base_dir))
+    return D.tick_bad_records(spread(tick_log(spark, base_dir)))
 
 
 def late_tick_filter(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,15 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, streaming: bool,
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """The rows of a plain scan over at least as many tasks as there are cores, for costly steps such as parsing.
+
+    Only inputs of a few small files are dealt out anew; larger ones have enough tasks and are left as they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def read_log(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
     """A landed partitioned log (tick log or summary log) with its envelope schema."""
     return _read(spark, path, schemas.LOG_ENVELOPE, streaming, **options)

@@ -1,8 +1,6 @@
-"""Run a streaming query over what has landed, then stop.
+"""Run a streaming query over what has landed, or go on as more lands.
 
-trigger(availableNow=True) processes everything available in bounded
-micro-batches and ends; with the same checkpoint a later run resumes where
-this one stopped.
+With the same checkpoint a later run resumes where the last one stopped.
 """
 
 from __future__ import annotations
@@ -10,21 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def run_available(
+def run_stream(
     stream: DataFrame,
     checkpoint_dir: str,
-    foreach_batch=None,
+    write_batch,
     output_mode: str = "append",
-    query_name: str | None = None,
+    every: str | None = None,
+    seconds: float | None = None,
 ) -> None:
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if foreach_batch is not None:
-        writer = writer.foreachBatch(foreach_batch)
-    query = writer.trigger(availableNow=True).start()
+    """Hand every micro-batch to write_batch(batch, batch_id).
+
+    Without `every`, process what has landed and end.  With an interval such as "1 second", start one micro-batch per
+    interval until the query is stopped; `seconds` bounds that run, which then ends after all that has landed.
+    """
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
+    query = writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
     try:
-        query.awaitTermination()
+        if not query.awaitTermination(*([int(seconds)] if every and seconds else [])):
+            query.processAllAvailable()
     finally:
         if query.isActive:
             query.stop()

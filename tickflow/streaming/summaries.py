@@ -13,7 +13,7 @@ from tickflow.operators import decode as D
 from tickflow.operators import readers as R
 from tickflow.operators import summarylog as M
 from tickflow.sources import sinks
-from tickflow.streaming.runner import run_available
+from tickflow.streaming.runner import run_stream
 
 FEED_SCHEMA = T.StructType(
     [
@@ -62,6 +62,8 @@ def summary_log_to_feed(
     feed_dir: str,
     commits_dir: str,
     checkpoint_dir: str,
+    every: str | None = None,
+    seconds: float | None = None,
 ) -> None:
     """Deliver every readable update at or after the reader's positions to the feed.
 
@@ -117,32 +119,77 @@ def summary_log_to_feed(
         finally:
             rows.unpersist()
 
-    run_available(summary_stream, checkpoint_dir, write)
+    run_stream(summary_stream, checkpoint_dir, write, every=every, seconds=seconds)
 
 
 def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sinks.read_table(spark, feed_dir, FEED_SCHEMA).drop(sinks.BATCH_COL)
 
 
-def upsert_window_state(spark: SparkSession, summary_stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
+#: Batches after which the state table is folded into one base.
+COMPACT_AFTER = 16
+
+_BASE_SCHEMA = T.StructType([T.StructField("base", T.LongType())])
+
+
+def upsert_window_state(
+    spark: SparkSession,
+    summary_stream: DataFrame,
+    state_dir: str,
+    checkpoint_dir: str,
+    compact_after: int = COMPACT_AFTER,
+    every: str | None = None,
+    seconds: float | None = None,
+) -> None:
     """Keep the current state per (symbol, window_start) by upsert, batch by batch.
 
     The table is merge-on-read: each batch stores its best update per key
     (largest tick_count, then latest record_ts, log_partition, log_offset)
-    and read_window_state folds all stored candidates the same way.  The
-    fold is associative, so the table equals a one-batch build of the log.
+    and read_window_state folds what is stored the same way.  The fold is
+    associative, so the table equals a one-batch build of the log.
+
+    Every compact_after batches all of it is folded into a base table.  Readers take the last base that is
+    complete and the batches after it, so they read about as many rows as there are windows.
     """
     sinks.init_table(spark, state_dir, STATE_SCHEMA)
+    sinks.init_table(spark, f"{state_dir.rstrip('/')}-base", STATE_SCHEMA)
+    sinks.init_table(spark, f"{state_dir.rstrip('/')}-bases", _BASE_SCHEMA)
+    columns = STATE_SCHEMA.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         best = M.latest_window_state_with_rank(M.summary_table(M.decode_summary_log(batch)))
-        sinks.write_batch(best.select(*[f.name for f in STATE_SCHEMA.fields]), state_dir, batch_id)
+        sinks.write_batch(best.select(*columns), state_dir, batch_id)
+        if (batch_id + 1) % compact_after == 0:
+            compact_window_state(spark, state_dir, batch_id)
+
+    run_stream(summary_stream, checkpoint_dir, write, every=every, seconds=seconds)
+
+
+def compact_window_state(spark: SparkSession, state_dir: str, through_batch: int) -> None:
+    """Fold the batches up to through_batch into a new base.
+
+    The base is named in the list of bases only once it is written in full; until then readers use the one before.
+    """
+    base = state_dir.rstrip("/")
+    whole = M.latest_window_state_with_rank(_stored_window_state(spark, state_dir, through_batch))
+    sinks.write_batch(whole.select(*STATE_SCHEMA.fieldNames()), f"{base}-base", through_batch)
+    sinks.write_batch(spark.createDataFrame([(through_batch,)], _BASE_SCHEMA), f"{base}-bases", through_batch)
+
 
-    run_available(summary_stream, checkpoint_dir, write)
+def _stored_window_state(spark: SparkSession, state_dir: str, through_batch: int | None = None) -> DataFrame:
+    """Candidates for the current state: the last complete base and the batches after it."""
+    base = state_dir.rstrip("/")
+    bases = sinks.read_table(spark, f"{base}-bases", _BASE_SCHEMA, through_batch)
+    last = bases.agg(F.max("base")).first()[0]
+    batches = sinks.read_table(spark, state_dir, STATE_SCHEMA, None if through_batch is None else through_batch + 1)
+    if last is None:
+        return batches
+    folded = sinks.read_table(spark, f"{base}-base", STATE_SCHEMA).where(F.col(sinks.BATCH_COL) == last)
+    return folded.unionByName(batches.where(F.col(sinks.BATCH_COL) > last))
 
 
 def read_window_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return M.latest_window_state(sinks.read_table(spark, state_dir, STATE_SCHEMA))
+    return M.latest_window_state(_stored_window_state(spark, state_dir))
 
 
 def watermark_summary_stream(log_stream: DataFrame, size: str = "5 minutes", delay: str = "0 seconds") -> DataFrame:
@@ -198,7 +245,7 @@ def window_summary_watermark(spark: SparkSession, log_stream: DataFrame, out_dir
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch.select(*schemas.SUMMARY_COLUMNS), out_dir, batch_id)
 
-    run_available(watermark_summary_stream(log_stream), checkpoint_dir, write, output_mode="update")
+    run_stream(watermark_summary_stream(log_stream), checkpoint_dir, write, output_mode="update")
 
 
 def read_watermark_summary(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -3,29 +3,28 @@
 tick_stream_to_table decodes records as they land into the typed tick table
 and the quarantine, each position once.
 
-tick_stream_to_summary_log is the summarizer itself: each log partition is
-one stateful group that walks its records in offset order, keeps its stream
-time and the open windows of its keys, drops late ticks, publishes the
-running summary after every accepted tick and forgets windows once closed.
-A partition is a sequence, so its records go through one task, as in the
-message log it mirrors; partitions run in parallel.
+tick_stream_to_summary_log is the summarizer itself.  Every micro-batch runs
+through the same distributed operators as a batch replay, starting from what
+the last one left: the stream time of each log partition and the measures of
+each open window.  Closed windows are forgotten.
 """
 
 from __future__ import annotations
 
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickflow import schemas
 from tickflow.functions import jsoncodec as J
-from tickflow.functions.rounding import half_up_cents_py
 from tickflow.operators import decode as D
+from tickflow.operators.lateness import WINDOW_SECONDS, mark_late
+from tickflow.operators.summary import keyed_by_record_key
+from tickflow.operators.windowfold import CARRIED, changelog_windows
 from tickflow.sources import sinks
-from tickflow.streaming.runner import run_available
+from tickflow.sources.tables import spread
+from tickflow.streaming import progress as P
+from tickflow.streaming.runner import run_stream
 
 TICK_TABLE_SCHEMA = T.StructType(
     [
@@ -64,9 +63,27 @@ UPDATE_SCHEMA = T.StructType(
         T.StructField("stream_time", T.TimestampType()),
         T.StructField("key", T.StringType()),
         T.StructField("value", T.StringType()),
+        T.StructField("record_ts", T.TimestampType()),
+        T.StructField("price_sum", T.DoubleType()),
+        T.StructField("size_sum", T.DoubleType()),
     ]
 )
 
+#: What became of every record: published, late, null_key, bad or out_of_order.
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("log_partition", T.IntegerType()),
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
+CLOCK_SCHEMA = T.StructType([*P.SPAN_SCHEMA.fields, T.StructField("clock", T.TimestampType())])
+
+WINDOW_SCHEMA = T.StructType([f for f in UPDATE_SCHEMA.fields if f.name in ("symbol", "window_start", "window_end", "log_partition", *CARRIED)])
+
+POSITION = ["log_partition", "log_offset"]
+
 
 def tick_stream_to_table(
     spark: SparkSession,
@@ -74,172 +91,39 @@ def tick_stream_to_table(
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
+    every: str | None = None,
+    seconds: float | None = None,
 ) -> None:
     """Decode a streaming tick log into table_dir, bad records into quarantine_dir.
 
-    A position written by an earlier batch (a re-landed copy) adds no row.
+    A position written by an earlier batch (a re-landed copy) adds no row.  every and seconds: see run_stream.
     """
     sinks.init_table(spark, table_dir, TICK_TABLE_SCHEMA)
     sinks.init_table(spark, quarantine_dir, BAD_RECORD_SCHEMA)
+    state_dir = f"{table_dir.rstrip('/')}-spans"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = (
+        spans = P.read_state(spark, state_dir, P.SPAN_SCHEMA, batch_id)
+        stored = (
             sinks.read_table(spark, table_dir, TICK_TABLE_SCHEMA, batch_id)
-            .select("log_partition", "log_offset")
-            .unionByName(sinks.read_table(spark, quarantine_dir, BAD_RECORD_SCHEMA, batch_id).select("log_partition", "log_offset"))
+            .select(*POSITION)
+            .unionByName(sinks.read_table(spark, quarantine_dir, BAD_RECORD_SCHEMA, batch_id).select(*POSITION))
         )
-        fresh = batch.join(seen, ["log_partition", "log_offset"], "left_anti")
-        decoded = D.decode_tick_log(fresh).persist()
+        decoded = D.decode_tick_log(P.unseen(spread(batch), spans, stored)).persist()
         try:
-            sinks.write_batch(D.good_ticks(decoded).drop("_chunk"), table_dir, batch_id)
+            sinks.write_batch(D.good_ticks(decoded).drop("_chunk").sortWithinPartitions(*POSITION), table_dir, batch_id)
             sinks.write_batch(D.bad_records(decoded), quarantine_dir, batch_id)
+            P.write_state(P.grown_spans(spans, decoded), state_dir, batch_id)
         finally:
             decoded.unpersist()
 
-    run_available(log_stream, checkpoint_dir, write)
+    run_stream(log_stream, checkpoint_dir, write, every=every, seconds=seconds)
 
 
-_PARTITION_STATE = T.StructType(
-    [
-        T.StructField("stream_us", T.LongType()),
-        T.StructField("last_offset", T.LongType()),
-        T.StructField("keys", T.ArrayType(T.StringType())),
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("volumes", T.ArrayType(T.LongType())),
-        T.StructField("averages", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-_PARTITION_OUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("log_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("record_us", T.LongType()),
-        T.StructField("window_us", T.LongType()),
-        T.StructField("stream_us", T.LongType()),
-        T.StructField("tick_count", T.LongType()),
-        T.StructField("total_volume", T.LongType()),
-        T.StructField("average_price", T.DoubleType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-
-def _partition_walker(size_us: int):
-    """The per-partition stateful step, as a closure so it ships by value."""
-
-    def walk(group_key, pdfs, state):
-        frames = list(pdfs)
-        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if state.exists:
-            stream_us, last_offset, keys, starts, counts, volumes, averages = state.get
-            windows = {(k, s): [n, v, a] for k, s, n, v, a in zip(keys, starts, counts, volumes, averages)}
-        else:
-            stream_us, last_offset, windows = None, None, {}
-        out = []
-        if len(pdf):
-            pdf = pdf.sort_values("log_offset", kind="stable")
-            part = int(group_key[0])
-            for off, key, rec, price, vol, value, reason in zip(
-                pdf["log_offset"].tolist(),
-                pdf["key"].tolist(),
-                pdf["record_us"].tolist(),
-                pdf["price"].tolist(),
-                pdf["volume"].tolist(),
-                pdf["value"].tolist(),
-                pdf["reason"].tolist(),
-            ):
-                if last_offset is not None and off <= last_offset:
-                    continue
-                last_offset = off
-                if reason is not None:
-                    out.append(("bad", part, off, key, rec, None, None, None, None, None, value, reason))
-                    continue
-                if key is None:
-                    continue
-                stream_us = rec if stream_us is None else max(stream_us, rec)
-                start = rec - rec % size_us
-                if start + size_us <= stream_us:
-                    continue
-                n, v, a = windows.get((key, start), (0, 0, 0.0))
-                n += 1
-                v += int(vol)
-                y = (a * (n - 1) + price) / n * 100.0
-                a = half_up_cents_py(y)
-                windows[(key, start)] = [n, v, a]
-                out.append(("update", part, off, key, rec, start, stream_us, n, v, a, None, None))
-        if stream_us is not None:
-            windows = {k: x for k, x in windows.items() if k[1] + size_us > stream_us}
-        if last_offset is not None:
-            items = list(windows.items())
-            state.update(
-                (
-                    stream_us,
-                    last_offset,
-                    [k for (k, _), _ in items],
-                    [s for (_, s), _ in items],
-                    [x[0] for _, x in items],
-                    [x[1] for _, x in items],
-                    [x[2] for _, x in items],
-                )
-            )
-        cols = [f.name for f in _PARTITION_OUT.fields]
-        yield pd.DataFrame(out, columns=cols, dtype=object)
-
-    return walk
-
-
-def partition_updates(decoded_stream: DataFrame, size_seconds: int = 300) -> DataFrame:
-    """Stateful walk of each log partition: update rows and bad records, kind-tagged."""
-    inputs = decoded_stream.select(
-        "log_partition",
-        "log_offset",
-        "key",
-        F.unix_micros("record_ts").alias("record_us"),
-        F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
-        F.coalesce(F.col("volume"), F.lit(0).cast("bigint")).alias("volume"),
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        "reason",
-    )
-    return inputs.groupBy("log_partition").applyInPandasWithState(
-        _partition_walker(size_seconds * 1_000_000),
-        _PARTITION_OUT,
-        _PARTITION_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def _decode_stream(log_stream: DataFrame) -> DataFrame:
-    return D.with_tick_payload(log_stream).select(
-        "key", "value", "price", "volume", "log_partition", "log_offset", "record_ts", D.REASON
-    )
-
-
-def updates_from_walk(rows: DataFrame, size_seconds: int = 300) -> DataFrame:
-    """Summary updates (changelog rows plus the JSON value) from the walker's update rows."""
-    u = rows.filter(F.col("kind") == "update")
-    start = F.timestamp_micros("window_us")
-    end = F.timestamp_micros(F.col("window_us") + F.lit(size_seconds * 1_000_000))
-    return u.select(
-        F.col("key").alias("symbol"),
-        "average_price",
-        "total_volume",
-        "tick_count",
-        start.alias("window_start"),
-        end.alias("window_end"),
-        "log_partition",
-        "log_offset",
-        F.timestamp_micros("stream_us").alias("stream_time"),
-        F.col("key").alias("key"),
-        J.summary_json(
-            F.col("key"), F.col("average_price"), F.col("total_volume"), F.col("tick_count"), start, end
-        ).alias("value"),
-    )
+def as_summary_log(updates: DataFrame) -> DataFrame:
+    """Add the log columns key, value (JSON) and record_ts (the stream time that the update was made at)."""
+    measures = [F.col(c) for c in schemas.SUMMARY_COLUMNS]
+    return updates.withColumns({"key": F.col("symbol"), "value": J.summary_json(*measures), "record_ts": F.col("stream_time")})
 
 
 def last_update_per_window(updates: DataFrame) -> DataFrame:
@@ -257,37 +141,74 @@ def tick_stream_to_summary_log(
     updates_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    size_seconds: int = 300,
+    size_seconds: int = WINDOW_SECONDS,
     coalesce: bool = False,
+    every: str | None = None,
+    seconds: float | None = None,
 ) -> None:
     """Run the summarizer over a streaming tick log.
 
-    Updates (keyed by symbol, JSON value) go to updates_dir and bad records
-    to quarantine_dir, one retry-safe folder per micro-batch.  With
-    coalesce=True each micro-batch publishes only the last update of every
-    window it touched, as a commit interval of one trigger would; run it with
-    a processing-time trigger to pace the commits.
+    Updates (keyed by symbol, JSON value) go to updates_dir and bad records to quarantine_dir, one retry-safe folder per
+    micro-batch.  With coalesce=True each micro-batch publishes only the last update of every window it touched; with
+    every="1 second" it is the commit interval.  every and seconds: see run_stream.
+
+    A log partition is to arrive in offset order, as a message log delivers it.  A record that lands after later ones
+    were read cannot enter its window any more and is quarantined as out_of_order; a landed copy adds
+    nothing.  What became of each record is kept in the table `{updates_dir}-outcomes`.
     """
+    base = updates_dir.rstrip("/")
+    outcomes_dir, clocks_dir, windows_dir = f"{base}-outcomes", f"{base}-clocks", f"{base}-windows"
     sinks.init_table(spark, updates_dir, UPDATE_SCHEMA)
     sinks.init_table(spark, quarantine_dir, BAD_RECORD_SCHEMA)
-    walked = partition_updates(_decode_stream(log_stream), size_seconds)
+    sinks.init_table(spark, outcomes_dir, OUTCOME_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        clocks = P.read_state(spark, clocks_dir, CLOCK_SCHEMA, batch_id)
+        windows = P.read_state(spark, windows_dir, WINDOW_SCHEMA, batch_id)
+        ends = clocks.select("log_partition", "last_offset")
+        placed = spread(batch).join(ends, "log_partition", "left")
+        behind = placed.where("log_offset <= last_offset").drop("last_offset")
+        if behind.select(*POSITION).isEmpty():
+            behind = spark.createDataFrame([], schemas.LOG_ENVELOPE)
+        else:
+            behind = P.unseen(behind, clocks, sinks.read_table(spark, outcomes_dir, OUTCOME_SCHEMA, batch_id)).dropDuplicates(POSITION)
+        ahead = placed.where("last_offset is null or log_offset > last_offset").drop("last_offset")
+        decoded = D.decode_tick_log(ahead).persist()
+        marked = mark_late(D.keyed_ticks(decoded), size_seconds, clocks=clocks).persist()
         try:
-            updates = updates_from_walk(rows, size_seconds)
+            updates = as_summary_log(changelog_windows(keyed_by_record_key(marked), open_windows=windows))
             if coalesce:
                 updates = last_update_per_window(updates)
-            sinks.write_batch(updates, updates_dir, batch_id)
-            bad = rows.filter(F.col("kind") == "bad").select(
-                "log_partition", "log_offset", "key", "value", F.timestamp_micros("record_us").alias("record_ts"), "reason"
-            )
-            sinks.write_batch(bad, quarantine_dir, batch_id)
+            sinks.write_batch(updates.select(*UPDATE_SCHEMA.fieldNames()), updates_dir, batch_id)
+            misplaced = behind.withColumn("reason", F.lit("out_of_order")).select(*schemas.BAD_RECORD_COLUMNS)
+            sinks.write_batch(D.bad_records(decoded).unionByName(misplaced), quarantine_dir, batch_id)
+
+            unkeyed = decoded.where("reason is not null or key is null")
+            outcomes = marked.select(*POSITION, F.when(F.col("is_late"), "late").otherwise("published").alias("outcome"))
+            outcomes = outcomes.unionByName(unkeyed.select(*POSITION, F.when(F.col("reason").isNull(), "null_key").otherwise("bad").alias("outcome")))
+            outcomes = outcomes.unionByName(behind.select(*POSITION, F.lit("out_of_order").alias("outcome")))
+            sinks.write_batch(outcomes.sortWithinPartitions(*POSITION), outcomes_dir, batch_id)
+
+            reached = clocks.select("log_partition", "clock").unionByName(marked.select("log_partition", F.col("record_ts").alias("clock")))
+            reached = reached.groupBy("log_partition").agg(F.max("clock").alias("clock"))
+            spans = P.grown_spans(clocks, decoded.select(*POSITION).unionByName(behind.select(*POSITION)))
+            P.write_state(spans.join(reached, "log_partition", "left"), clocks_dir, batch_id)
+
+            written = sinks.read_table(spark, updates_dir, UPDATE_SCHEMA).where(F.col(sinks.BATCH_COL) == batch_id)
+            touched = last_update_per_window(written).select(*WINDOW_SCHEMA.fieldNames())
+            held = touched.unionByName(windows.join(touched, ["symbol", "window_start"], "left_anti").select(*WINDOW_SCHEMA.fieldNames()))
+            P.write_state(held.join(reached, "log_partition").where("window_end > clock").drop("clock"), windows_dir, batch_id)
         finally:
-            rows.unpersist()
+            marked.unpersist()
+            decoded.unpersist()
 
-    run_available(walked, checkpoint_dir, write)
+    run_stream(log_stream, checkpoint_dir, write, every=every, seconds=seconds)
 
 
 def read_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
     return sinks.read_table(spark, updates_dir, UPDATE_SCHEMA).select(*schemas.CHANGELOG_COLUMNS, "value")
+
+
+def read_outcomes(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """What became of every record that the summarizer has read: log_partition, log_offset, outcome."""
+    return sinks.read_table(spark, f"{updates_dir.rstrip('/')}-outcomes", OUTCOME_SCHEMA).drop(sinks.BATCH_COL)
