@@ -18,13 +18,15 @@ def test_top_k_against_all_products(spark):
     draw = np.random.default_rng(1)
     rows = {i: draw.normal(size=8).round(2).tolist() for i in range(300)}
     rows |= {300 + i: rows[i] for i in range(20)}
+    rows |= {320: [2e5, 0.0] * 4, 321: [-3e6] * 8, 350: [7e5, 1.0] * 4}  # components and products of any size count
+    rows |= {i: [1.0] * 8 for i in range(360, 399)}  # more ties than k
     odd = [(400, None), (401, []), (402, [float("nan")] * 8), (403, [None] + [1.0] * 7), (404, [float("inf")] * 8), (None, [1.0] * 8)]
     vectors = spark.createDataFrame([*rows.items(), *odd], "vec_id long, embedding array<double>").repartition(3)
     found = collections.defaultdict(list)
     for r in vector_topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.rank, r.vec_id, r.score))
     whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows.items()}
-    for q in range(0, 320, 50):
+    for q in range(0, 399, 50):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)[:5]
         assert found.pop(q) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores)]
     assert not found

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.hilbert import hilbert_keys
+from tickflow.llm.vector_arrays import MOST, NONE, exact_scores, fitting, matrices, whole_vectors
 from tickflow.sources.workspace import materialize, new_work_dir
 
 SCALE = 256
@@ -37,36 +38,10 @@ _BLOCK_ROWS = 1024
 _BITS = 4
 _RUNS = 64  # intervals of block numbers in a filter
 _PART_BITS = 32
-_NONE, _MOST = -(1 << 63), (1 << 63) - 1
-_EXACT = 2.0**53
 
 _BLOCKS = "block long, n long, size int, least binary, greatest binary, ids binary, labels binary, vectors binary"
 
 
-def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """vec_id, label and v, the components as whole numbers (held as doubles, which are exact for all floats)."""
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < math.inf))
-    whole = lambda x: F.when(F.abs(x) < _EXACT, F.floor(F.when(F.abs(x) < _EXACT, x).otherwise(0)).cast("double")).otherwise(x)
-    return vectors.where("vec_id is not null and label is not null and size(embedding) > 0").where(sound).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("label").cast("long").alias("label"),
-        F.transform("embedding", lambda x: whole(x.cast("double") * scale)).alias("v"),
-    )
-
-
-def _matrices(batch: pa.RecordBatch, rows: int):
-    """At most `rows` consecutive rows of equal vector length at a time: their numbers and a matrix."""
-    column = batch.column(batch.schema.get_field_index("v"))
-    sizes = np.diff(column.offsets.to_numpy())
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes).tolist():
-        same = np.flatnonzero(sizes == size)
-        for i in range(0, len(same), rows):
-            part = same[i : i + rows]
-            yield part, flat[starts[part][:, None] + np.arange(size)]
-
-
 def store_blocks(whole: DataFrame) -> DataFrame:
     """The vectors as stored blocks of up to 1,024 neighbours along the curve, each with its zone."""
     ranges = whole.select("v", F.posexplode("v").alias("i", "x")).groupBy(F.size("v").alias("size"), "i").agg(F.min("x").alias("least"), F.max("x").alias("greatest"))
@@ -77,7 +52,7 @@ def store_blocks(whole: DataFrame) -> DataFrame:
     def keyed(batches):
         for batch in batches:
             keys = np.empty(batch.num_rows, object)
-            for rows, matrix in _matrices(batch, batch.num_rows):
+            for rows, matrix in matrices(batch, batch.num_rows):
                 least, greatest = grid[matrix.shape[1]].T
                 share = (matrix / 2 - least / 2) / np.maximum(greatest / 2 - least / 2, 1)
                 keys[rows] = hilbert_keys(np.minimum((share * (1 << _BITS)).astype(np.uint32), (1 << _BITS) - 1), _BITS)
@@ -87,7 +62,7 @@ def store_blocks(whole: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << _PART_BITS
         for batch in batches:
             ids, labels = (batch.column(name).to_numpy() for name in ("vec_id", "label"))
-            for rows, matrix in _matrices(batch, _BLOCK_ROWS):
+            for rows, matrix in matrices(batch, _BLOCK_ROWS):
                 parts = [matrix.min(axis=0), matrix.max(axis=0), ids[rows], labels[rows], matrix]
                 first = [pa.array([number]), pa.array([len(rows)]), pa.array([matrix.shape[1]], pa.int32())]
                 yield pa.RecordBatch.from_arrays([*first, *(pa.array([x.tobytes()], pa.binary()) for x in parts)], [c.split()[0] for c in _BLOCKS.split(", ")])
@@ -119,20 +94,7 @@ def _score_bounds(matrix: np.ndarray, least: np.ndarray, greatest: np.ndarray) -
     with np.errstate(over="ignore", invalid="ignore"):
         slack = 1e-9 * (np.abs(matrix) @ np.maximum(np.abs(least), np.abs(greatest)))
         low, high = up @ least + down @ greatest - slack, up @ greatest + down @ least + slack
-    return np.fmin(np.nan_to_num(low, nan=-np.inf, neginf=-np.inf), _MOST), np.fmax(np.nan_to_num(high, nan=np.inf, posinf=np.inf), _NONE)
-
-
-def _scores(anchors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products, those beyond 64 bits as the nearest 64-bit number."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        sure = np.abs(anchors).max(axis=1)[:, None] * np.abs(vectors).max(axis=1) * anchors.shape[1] < _EXACT
-        if sure.all():
-            return (anchors @ vectors.T).astype(np.int64)
-        out = np.where(sure, anchors @ vectors.T, 0).astype(np.int64)
-    for i, j in np.argwhere(~sure).tolist():
-        exact = sum(int(a) * int(b) for a, b in zip(anchors[i].tolist(), vectors[j].tolist(), strict=True))
-        out[i, j] = min(max(exact, _NONE + 1), _MOST)
-    return out
+    return np.fmin(np.nan_to_num(low, nan=-np.inf, neginf=-np.inf), MOST), np.fmax(np.nan_to_num(high, nan=np.inf, posinf=np.inf), NONE)
 
 
 def _best(window: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +112,7 @@ class _Search:
     def __init__(self, asked: Windows, same_label: bool, k: int):
         self.asked, self.same_label, self.k = asked, same_label, k
         self.ids = np.zeros((len(asked.anchor), k), np.int64)
-        self.scores = np.full((len(asked.anchor), k), _NONE, np.int64)
+        self.scores = np.full((len(asked.anchor), k), NONE, np.int64)
 
     def wanted(self, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
         """Windows that some vector between these bounds may enter."""
@@ -160,17 +122,17 @@ class _Search:
 
     def read(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, windows: np.ndarray) -> None:
         anchors, place = np.unique(self.asked.anchor[windows], return_inverse=True)
-        scores = _scores(self.asked.matrix[anchors], vectors)
+        scores = exact_scores(self.asked.matrix[anchors], vectors)
         fits = ((self.asked.labels[anchors][:, None] == labels) == self.same_label) & (self.asked.ids[anchors][:, None] != ids)
-        scores[~fits] = _NONE
+        scores[~fits] = NONE
         for i in range(0, len(windows), 1024):
             own, part = windows[i : i + 1024], scores[place[i : i + 1024]]
-            low = np.maximum(np.maximum(self.asked.low[own], self.scores[own, -1]), _NONE + 1)
-            part = np.where((part >= low[:, None]) & (part <= self.asked.high[own][:, None]), part, _NONE)
+            low = np.maximum(np.maximum(self.asked.low[own], self.scores[own, -1]), NONE + 1)
+            part = np.where((part >= low[:, None]) & (part <= self.asked.high[own][:, None]), part, NONE)
             if part.shape[1] > self.k:
                 kth = np.partition(part, part.shape[1] - self.k, axis=1)[:, part.shape[1] - self.k]
-                part = np.where(part >= kth[:, None], part, _NONE)
-            row, column = np.nonzero(part != _NONE)
+                part = np.where(part >= kth[:, None], part, NONE)
+            row, column = np.nonzero(part != NONE)
             touched = np.unique(row)
             held = np.repeat(touched, self.k)
             window = np.concatenate([held, row])
@@ -225,13 +187,12 @@ def search(blocks: DataFrame, asked: Windows, same_label: bool, k: int) -> DataF
                 if block["size"] == asked.matrix.shape[1] and len(windows := found.wanted(least, greatest)):
                     ids, labels = (np.frombuffer(block[name], "<i8") for name in ("ids", "labels"))
                     found.read(ids, labels, vectors.reshape(len(ids), -1), windows)
-        window, place = np.nonzero(found.scores != _NONE)
+        window, place = np.nonzero(found.scores != NONE)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (window, found.ids[window, place], found.scores[window, place])], ["window", "vec_id", "score"])
 
     best = blocks.where(needed).select("size", "least", "greatest", "ids", "labels", "vectors").mapInArrow(run, "window long, vec_id long, score long")
     order = Window.partitionBy("window").orderBy(F.desc("score"), "vec_id")
-    fits = F.when((F.col("score") > _NONE + 1) & (F.col("score") < _MOST), F.col("score")).otherwise(F.raise_error(F.lit("a score does not fit 64 bits")))
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("window", "rank", "vec_id", fits.alias("score"))
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("window", "rank", "vec_id", fitting("score").alias("score"))
 
 
 def _negative_windows(asked: Windows, positives: list, lowest: int, highest: int) -> tuple[Windows, list]:
@@ -260,7 +221,7 @@ def mine_hard_negatives(
     negative_id, positive_score, negative_score.  Anchors are searched in groups; each group's result is stored before the next.
     """
     spark = vectors.sparkSession
-    whole = whole_vectors(vectors, scale)
+    whole = whole_vectors(vectors, scale, "label")
     blocks = store_blocks(whole)
     asking = whole.where(anchors).groupBy("vec_id").agg(F.min(F.struct("label", "v")).alias("row")).select("vec_id", "row.*")
     asking = materialize(asking.withColumn("size", F.size("v")), "anchors")
@@ -275,7 +236,7 @@ def mine_hard_negatives(
                 continue
             ids, labels = (np.array([getattr(a, name) for a in group], np.int64) for name in ("vec_id", "label"))
             every = np.arange(len(group))
-            asked = Windows(ids, labels, np.array([a.v for a in group]), every, np.full(len(group), _NONE + 1), np.full(len(group), _MOST))
+            asked = Windows(ids, labels, np.array([a.v for a in group]), every, np.full(len(group), NONE + 1), np.full(len(group), MOST))
             asked, found = _negative_windows(asked, search(blocks, asked, True, positives).collect(), lowest, highest)
             if not found:
                 continue

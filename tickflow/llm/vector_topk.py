@@ -1,8 +1,8 @@
 """Exact top-k inner-product search with vector-approximation files.
 
-Every component of a vector is kept as the number of a cell in its block's grid, one byte each.
-A scan of the cells bounds each inner product from both sides; only vectors whose upper
-bound reaches the k-th best lower bound of a query are then read exactly.
+Every component of a vector is kept as the number of a cell in its block's grid, one byte each.  A scan of the cells
+bounds each inner product from both sides.  The exact vectors of what may be among the best are then read in the order
+of their bounds, until the k-th best score is certain: no bound that is left reaches it.
 """
 
 from __future__ import annotations
@@ -14,41 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickflow.llm.vector_arrays import exact_score, fitting, matrices, whole_vectors
 from tickflow.sources.tables import table_path
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import materialize, new_work_dir
 
 TOP_K = 10
 SCALE = 1024
-QUERY_BLOCK = 4096
-LARGEST = 1 << 17
-
-_CELLS = 256
-_BLOCK_ROWS = 4096
 
+#: Queries that are searched at once; the bound of what the driver holds.
+QUERY_BLOCK = 2048
 
-def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """vec_id and v, each component as floor(1024 * x).
-
-    Left out are null and empty vectors and those with a component that is null, not finite, or so large
-    (beyond 131072) that an inner product could overflow.
-    """
-    value = lambda x: x.cast("double")
-    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(value(x)) <= LARGEST))
-    return (
-        vectors.select(F.col("vec_id").cast("long"), "embedding")
-        .where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & sound)
-        .select("vec_id", F.transform("embedding", lambda x: F.floor(value(x) * SCALE)).alias("v"))
-    )
-
-
-def _by_length(ids: np.ndarray, column: pa.Array):
-    """Groups of vectors of equal length: their ids and a matrix."""
-    sizes = np.diff(column.offsets.to_numpy())
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes).tolist():
-        rows = np.flatnonzero(sizes == size)
-        yield ids[rows], flat[starts[rows][:, None] + np.arange(size)]
+_CELLS = 256
+_BLOCK_ROWS = 1024
+_RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 def approximate(whole: DataFrame) -> DataFrame:
@@ -56,76 +34,118 @@ def approximate(whole: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for lo in range(0, batch.num_rows, _BLOCK_ROWS):
-                rows = batch.slice(lo, _BLOCK_ROWS)
-                for ids, values in _by_length(rows.column("vec_id").to_numpy(), rows.column("v")):
-                    least = values.min(axis=0)
-                    width = (values.max(axis=0) - least) // _CELLS + 1
-                    cells = ((values - least) // width).astype(np.uint8)
-                    parts = [ids.astype("<i8"), least.astype("<i8"), width.astype("<i8"), cells]
-                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["ids", "least", "width", "cells"])
+            ids = batch.column(0).to_numpy()
+            for rows, values in matrices(batch, _BLOCK_ROWS):
+                least = values.min(axis=0)
+                width = np.maximum(values.max(axis=0) / _CELLS - least / _CELLS, 1e-300)
+                cells = np.minimum((values - least) / width, _CELLS - 1).astype(np.uint8)
+                parts = [ids[rows], least, width, cells]
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["ids", "least", "width", "cells"])
 
     return whole.mapInArrow(run, "ids binary, least binary, width binary, cells binary")
 
 
-def _scan(cells: DataFrame, queries: list, k: int) -> DataFrame:
-    """Candidates of each query: vec_id with lower and upper bounds of its score, the sure losers of a block left out."""
-    groups = [(ids, q.astype(np.float64)) for ids, q in _by_length(np.array([r.vec_id for r in queries]), pa.array([r.v for r in queries], pa.list_(pa.int64())))]
+def _scan(cells: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """query_id and vec_id of what may be among a query's best k of each task's vectors, with bounds of the score."""
+    sizes = np.abs(queries)
 
     def run(batches):
+        query, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        low = high = np.zeros(0)
+        limit = np.full(len(queries), -np.inf)  # the k-th best lower bound so far
         for batch in batches:
             for block in batch.to_pylist():
-                ids, least, width = (np.frombuffer(block[name], "<i8") for name in ("ids", "least", "width"))
-                half = (width - 1) / 2
-                middle = np.frombuffer(block["cells"], np.uint8).reshape(len(ids), -1) * width + least + half
-                for query_ids, q in groups:
-                    if q.shape[1] != middle.shape[1]:
-                        continue
-                    about = q @ middle.T
-                    about[query_ids[:, None] == ids[None, :]] = -np.inf
-                    slack = np.abs(q) @ half + 1e-9 * (np.abs(q) @ np.abs(middle).max(axis=0)) + 1
-                    if len(ids) > k:
-                        kth = np.partition(about, len(ids) - k, axis=1)[:, len(ids) - k]
-                        query, row = np.nonzero((about >= (kth - 2 * slack)[:, None]) & np.isfinite(about))
-                    else:
-                        query, row = np.nonzero(np.isfinite(about))
-                    score = about[query, row]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(query_ids[query]), pa.array(ids[row]), pa.array(score - slack[query]), pa.array(score + slack[query])],
-                        ["query_id", "vec_id", "low", "high"],
-                    )
+                own = np.frombuffer(block["ids"], "<i8")
+                least, width = (np.frombuffer(block[name], "<f8") for name in ("least", "width"))
+                if len(least) != queries.shape[1]:
+                    continue
+                with np.errstate(over="ignore", invalid="ignore"):
+                    middle = (np.frombuffer(block["cells"], np.uint8).reshape(len(own), -1) + 0.5) * width + least
+                    about = queries @ middle.T
+                    slack = sizes @ (width * 0.5) * (1 + 1e-6) + 1e-9 * (sizes @ np.abs(middle).max(axis=0)) + 1e-6
+                    upper, lower = about + slack[:, None], about - slack[:, None]
+                upper[np.isnan(upper)], lower[np.isnan(lower)] = np.inf, -np.inf
+                other = query_ids[:, None] != own
+                if len(own) > k:
+                    best = np.partition(np.where(other, lower, -np.inf), len(own) - k, axis=1)[:, len(own) - k]
+                    limit = np.maximum(limit, best)
+                row, column = np.nonzero(other & (upper >= limit[:, None]))
+                query, ids = np.concatenate([query, row]), np.concatenate([ids, own[column]])
+                low, high = np.concatenate([low, lower[row, column]]), np.concatenate([high, upper[row, column]])
+                order = np.lexsort((-low, query))
+                first = np.searchsorted(query[order], np.arange(len(queries) + 1))
+                full = np.flatnonzero(np.diff(first) >= k)
+                limit[full] = np.maximum(limit[full], low[order[first[full] + k - 1]])
+                kept = high >= limit[query]
+                query, ids, low, high = query[kept], ids[kept], low[kept], high[kept]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[query], ids, low, high)], ["query_id", "vec_id", "low", "high"])
 
     return cells.mapInArrow(run, "query_id long, vec_id long, low double, high double")
 
 
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _read_in_order(near: DataFrame, whole: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """The best k of the candidates, whose exact vectors are read from the highest bound down until they are certain."""
+    place = {query: i for i, query in enumerate(query_ids.tolist())}
+
+    def score(batches):
+        for batch in batches:
+            found = np.empty(batch.num_rows, np.int64)
+            asked = [place[q] for q in batch.column(0).to_pylist()]
+            for rows, values in matrices(batch, batch.num_rows):
+                pairs = queries[[asked[i] for i in rows.tolist()]]
+                with np.errstate(over="ignore", invalid="ignore"):
+                    sure = np.abs(pairs).max(axis=1) * np.abs(values).max(axis=1) * values.shape[1] < 2.0**53
+                    found[rows] = np.where(sure, np.einsum("ij,ij->i", pairs, values), 0).astype(np.int64)
+                for i in np.flatnonzero(~sure).tolist():
+                    found[rows[i]] = exact_score(pairs[i], values[i])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["query_id", "vec_id", "score"])
+
+    order = Window.partitionBy("query_id").orderBy(F.desc("high"), "vec_id")
+    left = materialize(near.withColumn("place", F.row_number().over(order)), "bounded-vectors")
+    done, first, last = None, 0, 2 * k
+    while True:
+        turn = left.where((F.col("place") > first) & (F.col("place") <= last))
+        read = turn.select("query_id", "vec_id").join(whole, "vec_id").select("query_id", "vec_id", "v")
+        scored = read.mapInArrow(score, "query_id long, vec_id long, score long")
+        done = materialize(_best(scored if done is None else scored.unionByName(done), k), "best-so-far")
+        limits = done.where(F.col("rank") == k).select("query_id", F.col("score").alias("limit"))
+        open_ones = left.where(F.col("place") > last).join(limits, "query_id", "left").where("limit is null or high >= limit")
+        if open_ones.isEmpty():
+            return done
+        left, done = materialize(open_ones.drop("limit"), "bounded-vectors"), done.drop("rank")
+        first, last = last, 4 * last
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k vectors with the greatest inner products for every query, ties to the smaller vec_id.
 
-    Both tables have vec_id and embedding; a query never finds the row with its own id, and
-    only vectors of its own length.  Returns query_id, rank (from 1), vec_id and score.  Unsound
-    vectors (see whole_vectors) take no part.  Queries are scanned in blocks of bounded size.
+    Both tables have vec_id and embedding, and vec_id is unique; a query never finds the row with its own id, and only vectors of
+    its own length.  Returns query_id, rank (from 1), vec_id and score.  Left out are null and empty vectors and
+    those with a null or non-finite component.  A score beyond 64 bits in the result stops the job.  Queries are
+    searched in groups of bounded size; each group's result is stored before the next.
     """
-    whole = materialize(whole_vectors(vectors), "whole-vectors")
-    asked = materialize(whole_vectors(queries), "query-vectors")
+    spark = vectors.sparkSession
+    whole = materialize(whole_vectors(vectors, SCALE), "whole-vectors")
+    asked = materialize(whole_vectors(queries, SCALE).withColumn("size", F.size("v")), "query-vectors")
     cells = materialize(approximate(whole), "vector-cells")
-    blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    near = None
-    for i in range(blocks):
-        part = _scan(cells, asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).collect(), k)
-        near = part if near is None else near.unionByName(part)
-    near = materialize(near, "near-vectors")
-    order = Window.partitionBy("query_id").orderBy(F.desc("low"))
-    limits = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).groupBy("query_id").agg(F.min("low").alias("limit"), F.count("*").alias("found"))
-    sure = near.join(limits, "query_id").where((F.col("found") < k) | (F.col("high") >= F.col("limit"))).select("query_id", "vec_id")
-    exact = sure.join(whole, "vec_id").join(asked.select(F.col("vec_id").alias("query_id"), F.col("v").alias("q")), "query_id")
-    score = F.aggregate(F.zip_with("v", "q", lambda a, b: a * b), F.lit(0).cast("long"), lambda a, x: a + x)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        exact.select("query_id", "vec_id", score.alias("score"))
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    out, turn = new_work_dir(spark, "nearest-vectors"), 0
+    spark.createDataFrame([], _RESULT).write.parquet(f"{out}/turn=0")
+    for r in asked.groupBy("size").count().collect():
+        groups = math.ceil(r["count"] / QUERY_BLOCK)
+        for i in range(groups):
+            group = {q.vec_id: q.v for q in asked.where((F.col("size") == r["size"]) & (F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == i)).collect()}
+            if group:
+                turn += 1
+                ids, matrix = np.array([*group], np.int64), np.array([*group.values()])
+                near = _scan(cells, ids, matrix, k)
+                best = _read_in_order(near, whole, ids, matrix, k)
+                best.select("query_id", "rank", "vec_id", fitting("score").alias("score")).write.parquet(f"{out}/turn={turn}")
+    return spark.read.schema(_RESULT).parquet(f"{out}/turn=*")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
