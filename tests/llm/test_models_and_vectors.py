@@ -113,3 +113,9 @@ def test_isotonic_levels_rise():
     values = np.random.default_rng(2).normal(size=200)
     points, levels = quality.isotonic(values, (values + np.random.default_rng(3).normal(size=200) > 0).astype(float))
     assert (np.diff(points) > 0).all() and (np.diff(levels) > 0).all()
+
+
+def test_equal_scores_share_a_level_in_any_order():
+    for labels in ([0, 1, 0, 1], [1, 0, 1, 0], [1, 1, 0, 0]):
+        points, levels = quality.isotonic(np.array([0.3] * 4 + [0.9]), np.array([*labels, 1.0]))
+        assert points.tolist() == pytest.approx([0.3, 0.9]) and levels.tolist() == [0.5, 1.0]

@@ -36,6 +36,26 @@ def test_only_repeated_text_goes_where_no_spaces_stand(spark):
     assert found[1].n_removed > 0.6 * len(shared.encode())
 
 
+def test_removed_bytes_stood_earlier_in_whole_passages(spark):
+    """Texts of few different phrases, so that chunks repeat everywhere in new orders."""
+    draw = random.Random(6)
+    phrases = [sentence(draw, 6) for _ in range(12)]
+    texts = [" ".join(draw.choice(phrases) for _ in range(draw.randrange(3, 30))) for _ in range(25)]
+    texts[20] = texts[3] + texts[4]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in chunk_dedup.remove_repeats(docs, 120).collect()}
+    earlier = set()
+    for i, text in enumerate(texts):
+        data, real = text.encode(), set()
+        for a in range(len(data) - 119):
+            if data[a : a + 120] in earlier:
+                real.update(range(a, a + 120))
+            earlier.add(data[a : a + 120])
+        removed = {x for s in found[i].spans for x in range(s.start, s.stop)}
+        assert removed <= real
+    assert found[20].n_removed > 0.9 * len(texts[20])
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body>
 <header><a href=/>Home</a></header><nav><ul><li><a href=a>Menu one</a><li><a href=b>Menu two</a></ul></nav>
 <div class="cookie-notice">We use cookies.</div>

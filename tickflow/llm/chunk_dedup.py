@@ -1,8 +1,8 @@
 """Removal of repeated passages by content-defined chunking.
 
 A gear rolling hash over the last few bytes decides where a text is cut, so equal passages are cut
-alike wherever they stand, and an insertion shifts no later cut.  Chunks are compared by digest; the
-first occurrence in the corpus stays, and later ones go where they line up to a whole passage.
+alike wherever they stand, and an insertion shifts no later cut.  From every cut on, the chunks that together make up a
+passage are compared by one digest; the passage's first occurrence in the corpus stays, and later ones go.
 """
 
 from __future__ import annotations
@@ -55,8 +55,9 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """All chunks: digest, doc_id, start, length, and whether an earlier chunk of the same slice is equal."""
+def _passages(docs: DataFrame, min_passage: int) -> DataFrame:
+    """The fewest chunks with min_passage bytes from every chunk on, and up to every chunk: digest, doc_id, start, length, and
+    whether an earlier passage of the same slice is equal."""
 
     def run(batches):
         for batch in batches:
@@ -64,33 +65,40 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 ends = chunk_ends(piece.data, piece.offsets)
                 starts = np.append(0, ends[:-1])[: len(ends)]
                 row = np.searchsorted(piece.offsets, starts, side="right") - 1
+                chunk = np.arange(len(ends))
+                last = np.searchsorted(ends, starts + min_passage)
+                first = np.searchsorted(starts, ends - min_passage, side="right") - 1
+                onward = last < np.searchsorted(ends, piece.offsets[row + 1], side="right")
+                back = (ends - min_passage >= piece.offsets[row]) & (last[first] != chunk)
+                first, last = np.append(chunk[onward], first[back]), np.append(last[onward], chunk[back])
+                starts, row, ends = starts[first], row[first], ends[last]
                 digest = SpanHasher(piece.data).spans(starts, ends).view(np.int64)
                 ids = batch.column("doc_id").to_numpy()[piece.first_row + row]
                 place = starts - piece.offsets[row]
                 order = np.lexsort((place, ids, digest))
                 fresh = np.flatnonzero(np.append(True, np.diff(digest[order]) != 0)[: len(order)])
-                first = order[np.repeat(fresh, np.diff(np.append(fresh, len(order))))]
+                equal = order[np.repeat(fresh, np.diff(np.append(fresh, len(order))))]
                 again = np.zeros(len(order), bool)
-                again[order] = (ids[order] != ids[first]) | (place[order] != place[first])
+                again[order] = (ids[order] != ids[equal]) | (place[order] != place[equal])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest), pa.array(ids), pa.array(place.astype(np.int32)), pa.array((ends - starts).astype(np.int16)), pa.array(again)],
+                    [pa.array(digest), pa.array(ids), pa.array(place.astype(np.int32)), pa.array((ends - starts).astype(np.int32)), pa.array(again)],
                     ["digest", "doc_id", "start", "length", "again"],
                 )
 
-    return docs.mapInArrow(run, "digest long, doc_id long, start int, length short, again boolean")
+    return docs.mapInArrow(run, "digest long, doc_id long, start int, length int, again boolean")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Per document, its chunks that also stand earlier in the corpus: doc_id and chunks (start, length).
+def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
+    """Per document, its passages that also stand earlier in the corpus: doc_id and passages (start, length), overlaps included.
 
-    Copies inside a slice are settled where they are read, so a chunk that very many documents share
+    Copies inside a slice are settled where they are read, so a passage that very many documents share
     reaches the comparison by digest once per slice only.
     """
-    chunks = _chunks(docs)
+    passages = _passages(docs, min_passage)
     order = Window.partitionBy("digest").orderBy("doc_id", "start")
-    later = chunks.where("not again").withColumn("nth", F.rank().over(order)).where("nth > 1")
-    found = later.select("doc_id", "start", "length").unionAll(chunks.where("again").select("doc_id", "start", "length"))
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("chunks"))
+    later = passages.where("not again").withColumn("nth", F.rank().over(order)).where("nth > 1")
+    found = later.select("doc_id", "start", "length").unionAll(passages.where("again").select("doc_id", "start", "length"))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("passages"))
 
 
 def _narrowed(data: bytes, a: int, b: int) -> tuple[int, int]:
@@ -105,13 +113,14 @@ def _narrowed(data: bytes, a: int, b: int) -> tuple[int, int]:
     return start, end
 
 
-def passages(data: bytes, starts: np.ndarray, lengths: np.ndarray, min_passage: int) -> list[tuple[int, int]]:
-    """Runs of adjoining repeated chunks with at least min_passage bytes, narrowed to whole words or characters."""
+def joined_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
+    """The bytes that the passages cover, as spans narrowed to whole words or characters."""
     order = np.argsort(starts)
-    starts, ends = starts[order], starts[order] + lengths[order]
-    breaks = np.flatnonzero(starts[1:] != ends[:-1]) + 1
+    starts = starts[order]
+    ends = np.maximum.accumulate(starts + lengths[order])
+    breaks = np.flatnonzero(starts[1:] > ends[:-1]) + 1
     begin, end = starts[np.append(0, breaks)], ends[np.append(breaks, len(ends)) - 1]
-    runs = [_narrowed(data, a, b) for a, b in zip(begin.tolist(), end.tolist(), strict=True) if b - a >= min_passage]
+    runs = [_narrowed(data, a, b) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
     return [(a, b) for a, b in runs if a < b]
 
 
@@ -119,8 +128,8 @@ def remove_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE, carried: Seq
     """Every document without the passages that already stand earlier in the corpus (by doc_id, then place).
 
     docs has doc_id (unique) and text.  Returns doc_id, text, n_bytes (before), n_removed and spans, the removed
-    (start, stop) in bytes of the old text.  min_passage is the least size of a removed run of
-    chunks.  Later exact copies of a document lose all their text; null texts stay null and empty texts empty.
+    (start, stop) in bytes of the old text.  Each of them consists of strings of at least min_passage bytes that stood
+    earlier as a whole.  Later exact copies of a document lose all their text; null texts stay null and empty texts empty.
     Rows without a doc_id are left out; a row that the table holds twice is one document and stays twice.
     The columns named in carried come along in a struct of that name.
     """
@@ -131,12 +140,12 @@ def remove_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE, carried: Seq
     def run(batches):
         for batch in batches:
             texts, removed, sizes = [], [], []
-            for text, chunks in zip(batch.column("text"), batch.column("chunks"), strict=True):
+            for text, passages in zip(batch.column("text"), batch.column("passages"), strict=True):
                 body = text.cast(pa.binary()).as_py()
                 spans = []
-                if body and chunks.is_valid:
-                    own = chunks.values
-                    spans = passages(body, own.field("start").to_numpy().astype(np.int64), own.field("length").to_numpy().astype(np.int64), min_passage)
+                if body and passages.is_valid:
+                    own = passages.values
+                    spans = joined_spans(body, own.field("start").to_numpy().astype(np.int64), own.field("length").to_numpy().astype(np.int64))
                 sizes.append(len(body or b""))
                 removed.append([{"start": a, "stop": b} for a, b in spans])
                 if spans:
@@ -150,7 +159,7 @@ def remove_repeats(docs: DataFrame, min_passage: int = MIN_PASSAGE, carried: Seq
             )
 
     schema = StructType.fromDDL("doc_id long, text string, n_bytes long, spans array<struct<start:long,stop:long>>").add(whole.schema["carried"])
-    cut = whole.join(repeated_chunks(docs), "doc_id", "left").select("doc_id", "text", "chunks", "carried").mapInArrow(run, schema)
+    cut = whole.join(repeated_passages(docs, min_passage), "doc_id", "left").select("doc_id", "text", "passages", "carried").mapInArrow(run, schema)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return cut.select("doc_id", "text", "n_bytes", removed.alias("n_removed"), "spans", *["carried"] * bool(carried))
 

@@ -88,11 +88,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def isotonic(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Points of the rising curve that fits labels best in squares: mean value and level of each pooled block."""
-    order = np.argsort(values, kind="stable")
+    """Points of the rising curve that fits labels best in squares: mean value and level of each pooled block.
+
+    Equal values are pooled first, so the order of the rows does not matter.
+    """
+    distinct, place, counts = np.unique(values, return_inverse=True, return_counts=True)
     blocks: list[list[float]] = []
-    for x, y in zip(values[order].tolist(), labels[order].tolist(), strict=True):
-        blocks.append([x, y, 1.0])
+    for x, y, n in zip((distinct * counts).tolist(), np.bincount(place, labels, len(distinct)).tolist(), counts.tolist(), strict=True):
+        blocks.append([x, y, n])
         while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last, strict=True)]
