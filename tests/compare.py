@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["tick_log", "summary_log", "quote_responses", "watchlist", "reader_commits"]
+TABLES = ["tick_log", "summary_log", "quote_responses", "watchlist", "reader_commits", "feed_deliveries"]
 EPOCH = dt.datetime(1970, 1, 1)
 
 

@@ -94,9 +94,14 @@ def test_merge_is_idempotent_in_any_batches(spark, odd_dir, tmp_path):
 def test_watermark_summary_counts_every_decoded_tick_in_one_batch(spark, odd_dir):
     # With everything in one micro-batch the watermark drops nothing.
     got = PX.window_summary_watermark(spark, odd_dir)
-    cols, got_rows = spark_rows(got)
+    cols, got_rows = spark_rows(got.drop("average_price"))
     _, want = spark_rows(PT.window_summary_with_late(spark, odd_dir).select(*cols))
     assert got_rows == want
+    # The average is the plain mean of all prices, rounded once.
+    start = F.window("record_ts", "5 minutes")["start"].alias("window_start")
+    means = PT.tick_log_to_table(spark, odd_dir).groupBy(F.col("key").alias("symbol"), start).agg(F.avg("price").alias("mean"))
+    off = got.join(means, ["symbol", "window_start"]).where("abs(average_price - mean) > 0.005000001 + abs(mean) * 1e-12")
+    assert off.count() == 0
 
 
 def test_changelog_laws(spark, odd_dir):
@@ -146,3 +151,15 @@ def test_merge_splits_a_hot_partition(spark, tmp_path):
     assert merged.count() == 800
     rows_by_file = [r["count"] for r in merged.groupBy(F.input_file_name()).count().collect()]
     assert max(rows_by_file) < 800
+
+
+def test_backfill_empties_days_without_new_rows(spark, tmp_path):
+    from tickflow.operators.summary import utc_instant
+    from tickflow.sources.tables_out import replace_summary_range, write_summary_table
+
+    table = str(tmp_path / "summaries")
+    days = ["2026-03-01 10:00:00", "2026-03-02 10:00:00", "2026-03-03 10:00:00"]
+    rows = spark.createDataFrame([("A", d) for d in days], "symbol string, at string").select("symbol", F.to_timestamp("at").alias("window_start"))
+    write_summary_table(rows, table)
+    replace_summary_range(spark, table, rows.limit(0), utc_instant("2026-03-02 00:00:00"), utc_instant("2026-03-03 00:00:00"))
+    assert sorted(str(r.window_day) for r in spark.read.parquet(table).collect()) == ["2026-03-01", "2026-03-03"]

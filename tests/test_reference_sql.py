@@ -9,6 +9,10 @@ from tickflow.plans.catalog import JOBS
 from tickflow.plans.reference_sql import REFERENCE_SQL
 
 
+#: Sums of doubles, which differ in their last digits with the order of the rows.
+SUMS_IN_ANY_ORDER = {"window_vwap", "feed_delivery_lag"}
+
+
 def _check_mean(got, want):
     """Same keys and measures; a mean on a half cent may round either way."""
     def by_key(rows):
@@ -26,8 +30,9 @@ def _check_mean(got, want):
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     base = os.path.join(data_root, scale)
-    cols, got = spark_rows(JOBS[name](spark, base))
-    want = duck_rows(base, REFERENCE_SQL[name], cols)
+    digits = 6 if name in SUMS_IN_ANY_ORDER else None
+    cols, got = spark_rows(JOBS[name](spark, base), digits)
+    want = duck_rows(base, REFERENCE_SQL[name], cols, digits)
     if name == "window_summary_mean":
         _check_mean(got, want)
     else:

@@ -117,3 +117,24 @@ def quotes_to_window_summary(ticks: DataFrame, size_seconds: int = 300, chunk_si
         F.col("key").alias("symbol"), "price", "volume", "window_start", "window_end", "seq"
     )
     return summarize_windows(rows, order_cols=("seq",), chunk_size=chunk_size).select(*schemas.SUMMARY_COLUMNS)
+
+
+def poll_coverage(
+    responses: DataFrame, ticks: DataFrame, watchlist: DataFrame, opens: int = 52_200, closes: int = 75_600, size_seconds: int = 300
+) -> DataFrame:
+    """Share of session windows in which each watched symbol had a successful quote, per session day.
+
+    The session runs from `opens` to `closes`, in seconds of the UTC day; its days are those with any response in it.
+    """
+    second = lambda ts: F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86_400))
+    day = lambda ts: F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    within = lambda df, ts: df.where((second(ts) >= opens) & (second(ts) < closes)).withColumn("session_date", day(ts))
+    days = within(responses.select("fetched_at"), F.col("fetched_at")).select("session_date").distinct()
+    quoted = within(ticks.select("key", "record_ts"), F.col("record_ts"))
+    slot = F.floor((second(F.col("record_ts")) - opens) / size_seconds)
+    covered = quoted.groupBy(F.col("key").alias("symbol"), "session_date").agg(F.count_distinct(slot).alias("covered_windows"))
+    # Days are few: every symbol gets the list of them.
+    every = watchlist.select("symbol").distinct().withColumn("session_date", F.explode(F.array(*[F.lit(r[0]) for r in days.collect()]).cast("array<date>")))
+    found = F.coalesce("covered_windows", F.lit(0)).cast("long")
+    share = found / F.lit(float((closes - opens) // size_seconds))
+    return every.join(covered, ["symbol", "session_date"], "left").select("symbol", "session_date", found.alias("covered_windows"), share.alias("coverage"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.timecols import seconds_between
 from tickflow.operators.lateness import chunked_running
 from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk
 
@@ -79,3 +80,17 @@ def tail_log(log: DataFrame, starts: DataFrame) -> DataFrame:
     return log.join(F.broadcast(starts), "log_partition").filter(F.col("log_offset") >= F.col("next_offset")).drop(
         "next_offset"
     )
+
+
+def delivery_lag(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """Per feed batch and log partition: how many updates it delivered, and how far they trailed their record time.
+
+    A position counts once in each batch, at its first delivery there; deliveries without a log record are left out.
+    """
+    position = ["log_partition", "log_offset"]
+    first = deliveries.groupBy("batch_id", *position).agg(F.min("delivered_at").alias("delivered_at"))
+    records = log.groupBy(*position).agg(F.min("record_ts").alias("record_ts"))
+    lag = first.join(records, position).withColumn("lag_s", seconds_between(F.col("delivered_at"), F.col("record_ts")))
+    return lag.groupBy("batch_id", "log_partition").agg(
+        F.count("*").alias("updates"), F.avg("lag_s").alias("mean_lag_s"), F.max("lag_s").alias("max_lag_s")
+    )

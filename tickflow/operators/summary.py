@@ -65,6 +65,18 @@ def window_summary_mean(marked: DataFrame) -> DataFrame:
     )
 
 
+def window_vwap(marked: DataFrame) -> DataFrame:
+    """Volume-weighted average price of the accepted ticks per record key and window; null without volume.
+
+    turnover and total_volume add up over windows, so longer spans need no ticks.
+    """
+    sums = keyed_by_record_key(marked).groupBy("symbol", "window_start", "window_end").agg(
+        F.sum(F.col("price") * F.col("volume")).alias("turnover"), F.sum("volume").alias("total_volume")
+    )
+    vwap = F.when(F.col("total_volume") != 0, F.col("turnover") / F.col("total_volume"))
+    return sums.select("symbol", vwap.alias("vwap"), "turnover", "total_volume", "window_start", "window_end")
+
+
 def window_summary_quote_time(
     ticks: DataFrame, size_seconds: int = 300, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:

@@ -16,6 +16,7 @@ JOBS = {
     "window_summary_hourly": ticks.window_summary_hourly,
     "window_summary_quote_time": ticks.window_summary_quote_time,
     "window_summary_backfill": ticks.window_summary_backfill,
+    "window_vwap": ticks.window_vwap,
     "late_tick_report": ticks.late_tick_report,
     "tick_drop_accounting": ticks.tick_drop_accounting,
     "payload_key_mismatch": ticks.payload_key_mismatch,
@@ -26,7 +27,8 @@ JOBS = {
     "quote_rejects": quotes.quote_rejects,
     "stale_quote_refetches": quotes.stale_quote_refetches,
     "quotes_to_window_summary": quotes.quotes_to_window_summary,
-    "summary_log_to_table": summaries.summary_log_to_table,
+    "quote_poll_coverage": quotes.quote_poll_coverage,
+    "summary_log_to_table": summaries.publish_summary_table,
     "summary_bad_records": summaries.summary_bad_records,
     "latest_window_state": streams.latest_window_state,
     "latest_summary_per_symbol": summaries.latest_summary_per_symbol,
@@ -34,6 +36,7 @@ JOBS = {
     "summary_reconciliation": summaries.summary_reconciliation,
     "reader_positions": summaries.reader_positions,
     "reader_lag": summaries.reader_lag,
+    "feed_delivery_lag": summaries.feed_delivery_lag,
     "summary_log_to_feed": streams.summary_log_to_feed,
     "tick_stream_to_table": streams.tick_stream_to_table,
     "tick_stream_to_summary_log": streams.tick_stream_to_summary_log,

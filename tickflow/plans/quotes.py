@@ -47,3 +47,9 @@ def stale_quote_refetches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quotes_to_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.quotes_to_window_summary(quotes_to_tick_log(spark, base_dir))
+
+
+def quote_poll_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    responses = read_quote_responses(spark, table_path(base_dir, "quote_responses"))
+    watchlist = read_watchlist(spark, table_path(base_dir, "watchlist"))
+    return Q.poll_coverage(responses, quotes_to_tick_log(spark, base_dir), watchlist)

@@ -160,6 +160,15 @@ SELECT key AS symbol, round(avg(price), 2) AS average_price, sum(volume)::BIGINT
 FROM accepted GROUP BY key, ws_us
 """
 
+WINDOW_VWAP_SQL = f"""
+WITH {DECODED_TICKS_CTE}, {MARKED_CTE}, sums AS (
+  SELECT key AS symbol, sum(price * volume) AS turnover, sum(volume)::BIGINT AS total_volume,
+         make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 300000000) AS window_end
+  FROM marked2 WHERE NOT is_late GROUP BY key, ws_us
+)
+SELECT *, CASE WHEN total_volume != 0 THEN turnover / total_volume END AS vwap FROM sums
+"""
+
 _CHANGELOG_CTE = f"""
 {DECODED_TICKS_CTE}, {MARKED_CTE},
 accepted AS (SELECT * FROM marked2 WHERE NOT is_late),
@@ -310,6 +319,20 @@ accepted AS (SELECT * FROM m WHERE ws_us + 300000000 > st_us)
 """
 
 # Distinct summary-log records decoded: reason is null for readable ones.
+QUOTE_POLL_COVERAGE_SQL = f"""
+WITH {DECODED_QUOTES_CTE},
+days AS (
+  SELECT DISTINCT at::DATE AS session_date FROM (SELECT make_timestamp(epoch_us(fetched_at)) AS at FROM quote_responses)
+  WHERE at::TIME >= TIME '14:30:00' AND at::TIME < TIME '21:00:00'
+),
+covered AS (
+  SELECT key AS symbol, make_timestamp(rec_us)::DATE AS session_date, count(DISTINCT rec_us // 300000000) AS n
+  FROM qticks WHERE make_timestamp(rec_us)::TIME >= TIME '14:30:00' AND make_timestamp(rec_us)::TIME < TIME '21:00:00' GROUP BY ALL
+)
+SELECT symbol, session_date, coalesce(n, 0)::BIGINT AS covered_windows, coalesce(n, 0) / 78.0::DOUBLE AS coverage
+FROM (SELECT DISTINCT symbol FROM watchlist) CROSS JOIN days LEFT JOIN covered USING (symbol, session_date)
+"""
+
 DECODED_SUMMARIES_CTE = f"""
 sl_pos AS (
   SELECT DISTINCT ON (log_partition, log_offset) key, value, log_partition, log_offset, epoch_us(record_ts) AS rec_us
@@ -444,6 +467,16 @@ FROM tick_log
 """
 
 # Reference SQL per job name.
+FEED_DELIVERY_LAG_SQL = """
+WITH first AS (
+  SELECT batch_id, log_partition, log_offset, min(delivered_at) AS delivered_at FROM feed_deliveries GROUP BY ALL
+), lags AS (
+  SELECT batch_id, log_partition, (epoch_us(delivered_at) - epoch_us(record_ts)) / 1e6::DOUBLE AS lag_s
+  FROM first JOIN (SELECT DISTINCT log_partition, log_offset, record_ts FROM summary_log) USING (log_partition, log_offset)
+)
+SELECT batch_id, log_partition, count(*) AS updates, avg(lag_s) AS mean_lag_s, max(lag_s) AS max_lag_s FROM lags GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "tick_log_to_table": TICK_LOG_TO_TABLE_SQL,
     "tick_bad_records": TICK_BAD_RECORDS_SQL,
@@ -456,6 +489,9 @@ REFERENCE_SQL = {
     "window_summary_hourly": WINDOW_SUMMARY_HOURLY_SQL,
     "window_summary_quote_time": WINDOW_SUMMARY_QUOTE_TIME_SQL,
     "window_summary_backfill": WINDOW_SUMMARY_BACKFILL_SQL,
+    "window_vwap": WINDOW_VWAP_SQL,
+    "feed_delivery_lag": FEED_DELIVERY_LAG_SQL,
+    "quote_poll_coverage": QUOTE_POLL_COVERAGE_SQL,
     "late_tick_report": LATE_TICK_REPORT_SQL,
     "tick_drop_accounting": TICK_DROP_ACCOUNTING_SQL,
     "payload_key_mismatch": PAYLOAD_KEY_MISMATCH_SQL,

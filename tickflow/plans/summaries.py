@@ -10,6 +10,8 @@ from tickflow.operators import summarylog as M
 from tickflow.operators.positions import distinct_positions
 from tickflow.plans import ticks as tick_jobs
 from tickflow.sources.tables import read_log, read_reader_commits, table_path
+from tickflow.sources.tables_out import write_table
+from tickflow.sources.workspace import materialize, new_work_dir
 
 # The dashboard reader whose feed summary_log_to_feed delivers.
 FEED_READER = "ops-console"
@@ -23,6 +25,23 @@ def summary_log_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.summary_table(M.decode_summary_log(summary_log(spark, base_dir)))
 
 
+def publish_summary_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the summary log once; write the typed table and the quarantine of unreadable records.
+
+    Returns the written table.
+    """
+    out_dir = out_dir or new_work_dir(spark, "summary-table")
+    decoded = materialize(M.decode_summary_log(summary_log(spark, base_dir)), "decoded-summaries")
+    write_table(M.summary_table(decoded), f"{out_dir}/summaries", sort_by=["log_partition", "log_offset"])
+    write_table(M.summary_quarantine(decoded), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/summaries")
+
+
+def feed_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    deliveries = spark.read.schema(schemas.FEED_DELIVERIES).parquet(table_path(base_dir, "feed_deliveries"))
+    return R.delivery_lag(deliveries, summary_log(spark, base_dir))
+
+
 def summary_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.summary_quarantine(M.decode_summary_log(summary_log(spark, base_dir)))
 

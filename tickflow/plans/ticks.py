@@ -18,7 +18,7 @@ from tickflow.operators import lateness as L
 from tickflow.operators import summary as S
 from tickflow.operators.positions import CHUNK, distinct_positions
 from tickflow.sources.tables import read_log, spread, table_path
-from tickflow.sources.tables_out import replace_summary_range, write_table
+from tickflow.sources.tables_out import replace_summary_range, write_summary_table, write_table
 from tickflow.sources.workspace import materialize, new_work_dir
 
 
@@ -91,6 +91,10 @@ def window_summary_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.window_summary_mean(marked_ticks(spark, base_dir, reused=False))
 
 
+def window_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.window_vwap(marked_ticks(spark, base_dir, reused=False))
+
+
 def window_summary_with_late(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.window_summary(marked_ticks(spark, base_dir), include_late=True)
 
@@ -118,14 +122,14 @@ def window_summary_backfill(
     """window_summary rows with window_start in [start, end) (UTC), identical to a full run.
 
     The range filter applies after lateness: stream time depends on records
-    outside the range, so the log is never cut to the range first.  With
-    summary_table (a day-partitioned summary table), the range's rows there
-    are replaced and all other rows left as they are.
+    outside the range, so the log is never cut to the range first.  In
+    summary_table (a day-partitioned summary table) the range's rows are
+    replaced and all other rows left as they are; without one a new table is written.
     """
-    rows = S.in_time_range(S.window_summary(marked_ticks(spark, base_dir)), start, end)
+    rows = materialize(S.in_time_range(S.window_summary(marked_ticks(spark, base_dir)), start, end), "backfill")
     if summary_table is None:
+        write_summary_table(rows, f"{new_work_dir(spark, 'summary-table')}/summaries")
         return rows
-    rows = materialize(rows, "backfill")
     replace_summary_range(spark, summary_table, rows, S.utc_instant(start), S.utc_instant(end))
     return rows
 

@@ -46,6 +46,16 @@ READER_COMMITS = T.StructType(
     ]
 )
 
+# One delivery of a summary-log record to the dashboards.
+FEED_DELIVERIES = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("log_partition", T.IntegerType()),
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]
+)
+
 # Field names of the JSON tick payload, as producers write them.
 TICK_FIELDS = ["symbol", "price", "volume", "timestamp"]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.sources.workspace import materialize
@@ -20,9 +20,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def _utc_day(ts: Column) -> Column:
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd")
+
+
 def with_window_day(summaries: DataFrame) -> DataFrame:
     """The UTC day of window_start, the partition column of summary tables."""
-    return summaries.withColumn(DAY_COL, F.date_format(F.to_utc_timestamp("window_start", F.current_timezone()), "yyyy-MM-dd"))
+    return summaries.withColumn(DAY_COL, _utc_day(F.col("window_start")))
 
 
 def write_summary_table(summaries: DataFrame, path: str) -> None:
@@ -34,15 +38,18 @@ def replace_summary_range(spark: SparkSession, path: str, rows: DataFrame, start
 
     start and end are timestamp Columns.  Only the days the range touches
     are rewritten (dynamic partition overwrite); rows of those days outside
-    the range are kept.  The merged days are materialized first, so the
+    the range are kept, and a day that is left without rows is emptied.  The merged days are materialized first, so the
     table is never read and overwritten by the same job.
     """
     existing = spark.read.parquet(path)
     in_range = (F.col("window_start") >= start) & (F.col("window_start") < end)
     new_rows = with_window_day(rows.filter(in_range))
-    days = new_rows.select(DAY_COL).distinct()
-    kept = existing.join(days, DAY_COL, "left_semi").filter(~in_range)
+    touched = existing.filter(F.col(DAY_COL).cast("string").between(_utc_day(start), _utc_day(end)))
+    kept = touched.filter(~in_range)
     merged = materialize(kept.unionByName(new_rows.select(*existing.columns)), "summary-range")
+    emptied = touched.select(DAY_COL).distinct().join(merged.select(DAY_COL).distinct(), DAY_COL, "left_anti").collect()
+    for (day,) in emptied:
+        existing.drop(DAY_COL).limit(0).write.mode("overwrite").parquet(f"{path}/{DAY_COL}={day}")
     (
         merged.sortWithinPartitions("symbol", "window_start")
         .write.mode("overwrite")
