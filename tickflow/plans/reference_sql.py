@@ -322,8 +322,8 @@ accepted AS (SELECT * FROM m WHERE ws_us + 300000000 > st_us)
 QUOTE_POLL_COVERAGE_SQL = f"""
 WITH {DECODED_QUOTES_CTE},
 days AS (
-  SELECT DISTINCT at::DATE AS session_date FROM (SELECT make_timestamp(epoch_us(fetched_at)) AS at FROM quote_responses)
-  WHERE at::TIME >= TIME '14:30:00' AND at::TIME < TIME '21:00:00'
+  SELECT DISTINCT fetched::DATE AS session_date FROM (SELECT make_timestamp(epoch_us(fetched_at)) AS fetched FROM quote_responses)
+  WHERE fetched::TIME >= TIME '14:30:00' AND fetched::TIME < TIME '21:00:00'
 ),
 covered AS (
   SELECT key AS symbol, make_timestamp(rec_us)::DATE AS session_date, count(DISTINCT rec_us // 300000000) AS n
