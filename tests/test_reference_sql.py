@@ -10,7 +10,7 @@ from tickflow.plans.reference_sql import REFERENCE_SQL
 
 
 #: Sums of doubles, which differ in their last digits with the order of the rows.
-SUMS_IN_ANY_ORDER = {"window_vwap", "feed_delivery_lag"}
+SUMS_IN_ANY_ORDER = {"window_vwap", "feed_delivery_lag", "symbol_correlation"}
 
 
 def _check_mean(got, want):

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.timecols import seconds_between
+from tickflow.functions.timecols import MICROS, seconds_between
 from tickflow.operators.lateness import chunked_running
 from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk
+from tickflow.sources.workspace import materialize
+
+POSITION = ["log_partition", "log_offset"]
+
+#: Time that one task covers when a symbol's deliveries are put in order.
+SHOWN_CHUNK_SECONDS = 3600
 
 
 def reader_positions(commits: DataFrame) -> DataFrame:
@@ -94,3 +100,55 @@ def delivery_lag(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     return lag.groupBy("batch_id", "log_partition").agg(
         F.count("*").alias("updates"), F.avg("lag_s").alias("mean_lag_s"), F.max("lag_s").alias("max_lag_s")
     )
+
+
+def undelivered_updates(updates: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Readable updates that the feed passed over: later ones of their log partition were delivered, earlier ones too.
+
+    updates: the typed summary table.  superseded tells whether dashboards still got a state of that symbol and window with at
+    least as many ticks.
+    """
+    delivered = deliveries.groupBy(*POSITION).agg(F.lit(True).alias("delivered"))
+    extents = deliveries.groupBy("log_partition").agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last"))
+    columns = [*POSITION, "symbol", "window_start", "tick_count", "record_ts"]
+    matched = materialize(updates.select(*columns).join(delivered, POSITION, "left"), "matched-updates")
+    reached = matched.where("delivered").groupBy("symbol", "window_start").agg(F.max("tick_count").alias("reached"))
+    missed = matched.where("delivered is null").join(extents, "log_partition").where("log_offset between first and last")
+    superseded = F.coalesce(F.col("reached") >= F.col("tick_count"), F.lit(False))
+    return missed.join(reached, ["symbol", "window_start"], "left").select(*columns, superseded.alias("superseded"))
+
+
+def dashboard_history(updates: DataFrame, deliveries: DataFrame, chunk_seconds: int = SHOWN_CHUNK_SECONDS) -> DataFrame:
+    """What dashboards showed for each symbol, from when until when, and whether an older state replaced a newer one.
+
+    updates: the typed summary table.  A delivered update shows from delivered_at on; of several at one instant the one with the
+    largest log_partition, then log_offset, shows.  Equal updates in a row are one showing.  Updates without a symbol or
+    window_start never show.  A symbol's deliveries are ordered in chunks of time, so no task holds all of a busy symbol.
+    """
+    values = ["average_price", "total_volume", "tick_count", "window_start", "window_end"]
+    readable = updates.where("symbol is not null and window_start is not null").select("symbol", *values, *POSITION)
+    landed = deliveries.select(*POSITION, "delivered_at").distinct().join(readable, POSITION)
+    shown = landed.groupBy("symbol", "delivered_at").agg(F.max_by(F.struct(*values), F.struct(*POSITION)).alias("shown"))
+    at = F.unix_micros("delivered_at")
+    shown = shown.select(
+        "symbol",
+        at.alias("at"),
+        "shown",
+        F.struct(at.alias("at"), "shown").alias("update"),
+        F.struct("shown.window_start", "shown.tick_count").alias("state"),
+        offset_chunk(at, chunk_seconds * MICROS).alias(CHUNK),
+    )
+    # The greatest earlier (time, update) is the update just before.
+    follows = chunked_running(shown, ["symbol"], ["at"], "update", "before", inclusive=False)
+    follows = chunked_running(follows, ["symbol"], ["at"], "state", "furthest", inclusive=False)
+    starts = follows.where(~F.col("shown").eqNullSafe(F.col("before.shown")))
+    # Read backwards, the greatest earlier negative time is the next start.
+    backwards = starts.withColumns({CHUNK: -F.col(CHUNK), "back": -F.col("at")})
+    ended = chunked_running(backwards, ["symbol"], ["back"], "back", "next", inclusive=False)
+    return ended.select(
+        "symbol",
+        *[F.col(f"shown.{name}").alias(name) for name in values],
+        F.timestamp_micros("at").alias("shown_from"),
+        F.timestamp_micros(-F.col("next")).alias("shown_until"),
+        F.coalesce(F.col("furthest") > F.col("state"), F.lit(False)).alias("went_back"),
+    )

@@ -17,6 +17,9 @@ JOBS = {
     "window_summary_quote_time": ticks.window_summary_quote_time,
     "window_summary_backfill": ticks.window_summary_backfill,
     "window_vwap": ticks.window_vwap,
+    "price_bars": ticks.price_bars,
+    "daily_symbol_report": ticks.daily_symbol_report,
+    "symbol_correlation": ticks.symbol_correlation,
     "late_tick_report": ticks.late_tick_report,
     "tick_drop_accounting": ticks.tick_drop_accounting,
     "payload_key_mismatch": ticks.payload_key_mismatch,
@@ -37,6 +40,8 @@ JOBS = {
     "reader_positions": summaries.reader_positions,
     "reader_lag": summaries.reader_lag,
     "feed_delivery_lag": summaries.feed_delivery_lag,
+    "undelivered_updates": summaries.undelivered_updates,
+    "dashboard_history": summaries.dashboard_history,
     "summary_log_to_feed": streams.summary_log_to_feed,
     "tick_stream_to_table": streams.tick_stream_to_table,
     "tick_stream_to_summary_log": streams.tick_stream_to_summary_log,

@@ -477,7 +477,94 @@ WITH first AS (
 SELECT batch_id, log_partition, count(*) AS updates, avg(lag_s) AS mean_lag_s, max(lag_s) AS max_lag_s FROM lags GROUP BY ALL
 """
 
+_PRICED_CTE = f"""
+{DECODED_TICKS_CTE}, {MARKED_CTE},
+priced AS (SELECT * REPLACE (key AS symbol) FROM marked2 WHERE NOT is_late AND price > 0),
+traded AS (
+  SELECT symbol, ws_us, arg_min(price, log_offset) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, log_offset) AS close, sum(volume)::BIGINT AS total_volume
+  FROM priced GROUP BY symbol, ws_us
+),
+bar_days AS (SELECT symbol, min(ws_us) AS first_us, max(ws_us) AS last_us FROM traded GROUP BY symbol, ws_us // 86400000000),
+bar_slots AS (SELECT symbol, unnest(range(first_us, last_us + 1, 300000000)) AS ws_us FROM bar_days),
+bars AS (
+  SELECT s.symbol, coalesce(t.open, b.close) AS open, coalesce(t.high, b.close) AS high, coalesce(t.low, b.close) AS low,
+         b.close, coalesce(t.total_volume, 0)::BIGINT AS total_volume, s.ws_us, t.symbol IS NULL AS filled
+  FROM bar_slots s ASOF JOIN traded b ON s.symbol = b.symbol AND s.ws_us >= b.ws_us
+  LEFT JOIN traded t ON t.symbol = s.symbol AND t.ws_us = s.ws_us
+)
+"""
+
+PRICE_BARS_SQL = f"""
+WITH {_PRICED_CTE}
+SELECT symbol, open, high, low, close, total_volume, make_timestamp(ws_us) AS window_start,
+       make_timestamp(ws_us + 300000000) AS window_end, filled
+FROM bars
+"""
+
+DAILY_SYMBOL_REPORT_SQL = f"""
+WITH {_PRICED_CTE},
+daily AS (
+  SELECT symbol, make_timestamp(rec_us)::DATE AS trade_date, arg_min(price, log_offset) AS open, max(price) AS high,
+         min(price) AS low, arg_max(price, log_offset) AS close, sum(volume)::BIGINT AS total_volume
+  FROM priced GROUP BY ALL
+),
+followed AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close FROM daily)
+SELECT f.*, display_name, (close - previous_close) / previous_close * 100 AS change_pct
+FROM followed f JOIN (SELECT symbol, max(display_name) AS display_name FROM watchlist GROUP BY symbol) USING (symbol)
+"""
+
+SYMBOL_CORRELATION_SQL = f"""
+WITH {_PRICED_CTE},
+moves AS (
+  SELECT symbol, ws_us, close / lag(close) OVER (PARTITION BY symbol, ws_us // 86400000000 ORDER BY ws_us) - 1 AS r
+  FROM bars WHERE symbol IN (SELECT symbol FROM watchlist)
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS windows,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM moves a JOIN moves b ON a.ws_us = b.ws_us AND a.symbol < b.symbol
+WHERE a.r IS NOT NULL AND b.r IS NOT NULL GROUP BY ALL
+"""
+
+UNDELIVERED_UPDATES_SQL = f"""
+WITH {DECODED_SUMMARIES_CTE},
+delivered AS (SELECT DISTINCT log_partition, log_offset FROM feed_deliveries)
+SELECT log_partition, log_offset, symbol, make_timestamp(ws_us) AS window_start, tick_count, make_timestamp(rec_us) AS record_ts,
+       EXISTS (SELECT 1 FROM updates d JOIN delivered USING (log_partition, log_offset)
+               WHERE d.symbol = u.symbol AND d.ws_us = u.ws_us AND d.tick_count >= u.tick_count) AS superseded
+FROM updates u
+WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.log_partition = u.log_partition AND d.log_offset = u.log_offset)
+  AND log_offset >= (SELECT min(log_offset) FROM delivered d WHERE d.log_partition = u.log_partition)
+  AND log_offset <= (SELECT max(log_offset) FROM delivered d WHERE d.log_partition = u.log_partition)
+"""
+
+DASHBOARD_HISTORY_SQL = f"""
+WITH {DECODED_SUMMARIES_CTE},
+shown AS (
+  SELECT DISTINCT ON (symbol, delivered_at) delivered_at, u.*
+  FROM feed_deliveries JOIN updates u USING (log_partition, log_offset)
+  WHERE symbol IS NOT NULL AND ws_us IS NOT NULL
+  ORDER BY symbol, delivered_at, log_partition DESC, log_offset DESC
+),
+compared AS (
+  SELECT *, row_number() OVER w > 1 AND lag(average_price) OVER w = average_price AND lag(total_volume) OVER w = total_volume
+            AND lag(tick_count) OVER w = tick_count AND lag(ws_us) OVER w = ws_us AND lag(we_us) OVER w IS NOT DISTINCT FROM we_us AS same
+  FROM shown WINDOW w AS (PARTITION BY symbol ORDER BY delivered_at)
+),
+showings AS (SELECT * FROM compared WHERE NOT same)
+SELECT symbol, average_price, total_volume, tick_count, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       delivered_at AS shown_from, lead(delivered_at) OVER (PARTITION BY symbol ORDER BY delivered_at) AS shown_until,
+       EXISTS (SELECT 1 FROM showings e WHERE e.symbol = s.symbol AND e.delivered_at < s.delivered_at
+               AND (e.ws_us > s.ws_us OR (e.ws_us = s.ws_us AND e.tick_count > s.tick_count))) AS went_back
+FROM showings s
+"""
+
 REFERENCE_SQL = {
+    "price_bars": PRICE_BARS_SQL,
+    "daily_symbol_report": DAILY_SYMBOL_REPORT_SQL,
+    "symbol_correlation": SYMBOL_CORRELATION_SQL,
+    "undelivered_updates": UNDELIVERED_UPDATES_SQL,
+    "dashboard_history": DASHBOARD_HISTORY_SQL,
     "tick_log_to_table": TICK_LOG_TO_TABLE_SQL,
     "tick_bad_records": TICK_BAD_RECORDS_SQL,
     "late_tick_filter": LATE_TICK_FILTER_SQL,

@@ -37,9 +37,22 @@ def publish_summary_table(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/summaries")
 
 
+def feed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.FEED_DELIVERIES).parquet(table_path(base_dir, "feed_deliveries"))
+
+
 def feed_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
-    deliveries = spark.read.schema(schemas.FEED_DELIVERIES).parquet(table_path(base_dir, "feed_deliveries"))
-    return R.delivery_lag(deliveries, summary_log(spark, base_dir))
+    return R.delivery_lag(feed_deliveries(spark, base_dir), summary_log(spark, base_dir))
+
+
+def undelivered_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Updates that the dashboard feed skipped for good."""
+    return R.undelivered_updates(summary_log_to_table(spark, base_dir), feed_deliveries(spark, base_dir))
+
+
+def dashboard_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What dashboards showed for each symbol at any time."""
+    return R.dashboard_history(summary_log_to_table(spark, base_dir), feed_deliveries(spark, base_dir))
 
 
 def summary_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from tickflow import schemas
 from tickflow.operators import decode as D
 from tickflow.operators import diagnostics as G
 from tickflow.operators import lateness as L
+from tickflow.operators import prices as P
 from tickflow.operators import summary as S
 from tickflow.operators.positions import CHUNK, distinct_positions
-from tickflow.sources.tables import read_log, spread, table_path
+from tickflow.sources.tables import read_log, read_watchlist, spread, table_path
 from tickflow.sources.tables_out import replace_summary_range, write_summary_table, write_table
 from tickflow.sources.workspace import materialize, new_work_dir
 
@@ -95,6 +96,21 @@ def window_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.window_vwap(marked_ticks(spark, base_dir, reused=False))
 
 
+def price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price chart: 5-minute bars per record key without holes inside a day."""
+    return P.price_bars(marked_ticks(spark, base_dir, reused=False))
+
+
+def daily_symbol_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The end-of-day report of the watchlist."""
+    return P.daily_report(marked_ticks(spark, base_dir, reused=False), read_watchlist(spark, table_path(base_dir, "watchlist")))
+
+
+def symbol_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the prices of every two watched symbols move together."""
+    return P.symbol_correlation(price_bars(spark, base_dir), read_watchlist(spark, table_path(base_dir, "watchlist")))
+
+
 def window_summary_with_late(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.window_summary(marked_ticks(spark, base_dir), include_late=True)
 
