@@ -48,6 +48,8 @@ JOBS = {
     "quote_stream_to_tick_log": streams.quote_stream_to_tick_log,
     "quote_stream_to_feed": streams.quote_stream_to_feed,
     "window_summary_watermark": streams.window_summary_watermark,
+    "price_move_alerts": streams.price_move_alerts,
+    "tick_quarantine_replay": streams.tick_quarantine_replay,
     "tick_log_merge": streams.tick_log_merge,
     "tick_log_to_summary_log": streams.tick_log_to_summary_log,
 }

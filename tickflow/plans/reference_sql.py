@@ -559,7 +559,43 @@ SELECT symbol, average_price, total_volume, tick_count, make_timestamp(ws_us) AS
 FROM showings s
 """
 
+_REPAIRED_CTE = f"""
+{DECODED_TICKS_CTE}, {MARKED_CTE},
+broken AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM decoded WHERE reason IS NOT NULL AND key IS NOT NULL
+),
+read_again AS (
+  SELECT *, json_type(j, '$.price') AS t_price, json_type(j, '$.volume') AS t_vol,
+         json_extract_string(j, '$.price') AS price_text, json_extract_string(j, '$.volume') AS volume_text
+  FROM broken WHERE json_type(j) = 'OBJECT'
+    AND len(list_filter(json_keys(j), lambda x: x = 'price')) <= 1 AND len(list_filter(json_keys(j), lambda x: x = 'volume')) <= 1
+),
+mended AS (
+  SELECT key, log_partition, log_offset, rec_us, rec_us - rec_us % 300000000 AS ws_us,
+         coalesce(price_text::DOUBLE, 0) AS price, trunc(coalesce(volume_text::DECIMAL(38, 6), 0))::BIGINT AS volume
+  FROM read_again
+  WHERE coalesce(t_price IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE') OR regexp_full_match(price_text, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?'), true)
+    AND coalesce(t_vol IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE') OR regexp_full_match(volume_text, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?'), true)
+),
+on_time AS (
+  SELECT * FROM mended m WHERE ws_us + 300000000 >
+    coalesce((SELECT max(rec_us) FROM keyed k WHERE k.log_partition = m.log_partition AND k.log_offset < m.log_offset), 0)
+),
+together AS (
+  SELECT key, ws_us, price, volume, log_offset, log_partition, 0 AS mended FROM marked2 WHERE NOT is_late
+  UNION ALL SELECT key, ws_us, price, volume, log_offset, log_partition, 1 FROM on_time
+),
+touched AS (SELECT key, ws_us, count(*) AS repaired_ticks FROM on_time GROUP BY ALL),
+again AS (SELECT * FROM together SEMI JOIN touched USING (key, ws_us))
+"""
+
+TICK_QUARANTINE_REPLAY_SQL = f"""
+WITH {_REPAIRED_CTE}, summary AS ({_summary_select("again", 300_000_000)})
+SELECT s.*, repaired_ticks FROM summary s JOIN touched t ON t.key = s.symbol AND make_timestamp(t.ws_us) = s.window_start
+"""
+
 REFERENCE_SQL = {
+    "tick_quarantine_replay": TICK_QUARANTINE_REPLAY_SQL,
     "price_bars": PRICE_BARS_SQL,
     "daily_symbol_report": DAILY_SYMBOL_REPORT_SQL,
     "symbol_correlation": SYMBOL_CORRELATION_SQL,

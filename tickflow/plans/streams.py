@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.functions import jsoncodec as J
 from tickflow.operators import decode as D
 from tickflow.operators import diagnostics as G
 from tickflow.operators import merge as MG
+from tickflow.operators import repair as RP
 from tickflow.operators import summary as S
 from tickflow.plans import ticks as tick_jobs
 from tickflow.plans.summaries import FEED_READER, reader_commits
 from tickflow.sources import sinks
 from tickflow.sources.tables import read_log, read_quote_responses, read_watchlist, table_path
-from tickflow.sources.workspace import new_work_dir
-from tickflow.streaming import chain
+from tickflow.sources.workspace import materialize, new_work_dir
+from tickflow.streaming import alerts, chain
 from tickflow.streaming import quotes as SQ
 from tickflow.streaming import summaries as SS
 from tickflow.streaming import ticks as ST
@@ -126,6 +128,54 @@ def window_summary_watermark(spark: SparkSession, base_dir: str, work_dir: str |
     return SS.read_watermark_summary(spark, f"{work}/summaries")
 
 
+def price_move_alerts(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, every: str | None = None, seconds: float | None = None
+) -> DataFrame:
+    """An alert each time a watched symbol has moved by another 2 % of its price, kept up as the tick log lands."""
+    work = work_dir or new_work_dir(spark, "price-alerts")
+    # All that has landed is one micro-batch, so files that landed out of offset order are still read in order.
+    log = read_log(spark, table_path(base_dir, "tick_log"), streaming=True)
+    watchlist = read_watchlist(spark, table_path(base_dir, "watchlist"))
+    alerts.price_move_alerts(spark, log, watchlist, f"{work}/prices", f"{work}/checkpoint", every=every, seconds=seconds)
+    return alerts.read_alerts(spark, f"{work}/prices")
+
+
+def tick_quarantine_replay(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Repair quarantined ticks and reissue every window summary that they change.
+
+    Writes the repaired ticks in the columns of the tick table, what cannot be repaired with the reason, and the reissued summaries
+    as summary-log records.  A later run with the same work folder adds only what was not repaired before and publishes only
+    the windows that this changes.  Returns the last summary of every reissued window.
+    """
+    work = work_dir or new_work_dir(spark, "quarantine-replay")
+    ticks_dir, left_dir, log_dir = f"{work}/ticks", f"{work}/quarantine", f"{work}/summary_log"
+    sinks.init_table(spark, ticks_dir, ST.TICK_TABLE_SCHEMA)
+    sinks.init_table(spark, left_dir, ST.BAD_RECORD_SCHEMA)
+    sinks.init_table(spark, log_dir, schemas.REISSUED)
+    decoded = tick_jobs.decoded_ticks(spark, base_dir, keep_value=True)
+    marked = tick_jobs.marked_ticks(spark, base_dir, decoded=decoded.drop("value"))
+    judged = materialize(RP.repair_ticks(D.bad_records(decoded)), "judged-ticks")
+    done = sinks.read_table(spark, ticks_dir, ST.TICK_TABLE_SCHEMA)
+    run = (done.agg(F.max(sinks.BATCH_COL)).first()[0] or 0) + 1
+    repaired = judged.where("reason is null")
+    fresh = materialize(repaired.join(done, MG.POSITION, "left_anti"), "repaired-ticks")
+    if not fresh.isEmpty():
+        placed = materialize(RP.place_repaired(repaired, marked), "placed-ticks")
+        changed = placed.join(fresh, MG.POSITION, "left_semi")
+        reissued = RP.reissued_summaries(placed, marked, changed)
+        measures = [F.col(name) for name in schemas.SUMMARY_COLUMNS]
+        reissued = reissued.withColumns({"key": F.col("symbol"), "value": J.summary_json(*measures)})
+        sinks.write_batch(reissued, log_dir, run)
+        sinks.write_batch(judged.where("reason is not null").select(*schemas.BAD_RECORD_COLUMNS), left_dir, 0)
+        # The repaired ticks go last: a run that stops before has published nothing that a later one would miss.
+        nothing = {"symbol": F.lit(None).cast("string"), "quote_ts": F.lit(None).cast("timestamp")}
+        sinks.write_batch(fresh.withColumns(nothing).select(*schemas.TICK_COLUMNS), ticks_dir, run)
+    published = sinks.read_table(spark, log_dir, schemas.REISSUED)
+    columns = [*schemas.SUMMARY_COLUMNS[:4], "repaired_ticks", *schemas.SUMMARY_COLUMNS[4:]]
+    latest = published.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*columns), sinks.BATCH_COL).alias("u"))
+    return latest.select("u.*")
+
+
 def tick_log_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "log-merge")
     MG.merge_log(spark, f"{work}/log", tick_jobs.tick_log(spark, base_dir), merge_id=0)

@@ -56,6 +56,21 @@ FEED_DELIVERIES = T.StructType(
     ]
 )
 
+# A summary-log record of a window that repaired ticks changed, with its typed columns.
+REISSUED = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("average_price", T.DoubleType()),
+        T.StructField("total_volume", T.LongType()),
+        T.StructField("tick_count", T.LongType()),
+        T.StructField("repaired_ticks", T.LongType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 # Field names of the JSON tick payload, as producers write them.
 TICK_FIELDS = ["symbol", "price", "volume", "timestamp"]
 
