@@ -19,7 +19,9 @@ def plain_words(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def test_phrases_against_every_window(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
+def test_phrases_against_every_window(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(phrase_index, "ITEM_BLOCK_BYTES", block_bytes)
     draw = random.Random(3)
     items = [("a1", sentence(draw, 25)), ("a2", "Été-Ka7 zon"), ("a10", "..."), ("a3", None), ("a4", "da da da da da da da da da da da da")]
     texts = [None, "", "été KA7? zon", "zon été ka7", "da " * 40, "!!"]
@@ -28,9 +30,15 @@ def test_phrases_against_every_window(spark):
         at = draw.randrange(16)
         cut = words[at : at + draw.choice([8, 9, 10, 14])]
         texts.append(f"{sentence(draw, draw.randrange(30))}, {'. '.join(cut).upper()} {sentence(draw, draw.randrange(9))}")
-    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(3)
-    found = {r.doc_id: r for r in phrase_index.contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()}
-    assert len(found) == len(texts)
+    changed = items[0][1].split()[:10]
+    changed[4] = "unheard"
+    near = len(texts)
+    texts.append(" ".join(changed))
+    docs = spark.createDataFrame([*enumerate(texts), (near, texts[near])], DOCS).repartition(3)
+    rows = phrase_index.contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == len(texts) + 1 and len(found) == len(texts)
+    assert found[near].near_items == ["a1"]
     for i, text in enumerate(texts):
         words, hit, names = plain_words(text), set(), set()
         for name, item in items:

@@ -1,7 +1,7 @@
 """Benchmark passages inside training documents, found by a positional inverted index.
 
-The words of the documents are indexed in shards: for every word that the
-benchmark items use, a shard stores the ascending positions at which it stands.
+The words of the documents are indexed once, in shards: for every word, a shard stores
+the ascending positions at which it stands.
 A phrase is looked up from its rarest word over the whole corpus: that word's
 positions, shifted by its place in the phrase, are the only possible starts, and
 intersecting them with the lists of the next rarest words leaves the exact
@@ -28,6 +28,9 @@ NEAR_WORDS = 8
 NEAR_SLACK = 2
 ITEM_BLOCK_BYTES = 4 << 20
 
+#: Words of a phrase that matches are looked up from; with NEAR_WORDS of PHRASE_WORDS in place, one of three must be there.
+ANCHORS = PHRASE_WORDS - NEAR_WORDS + 1
+
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -59,25 +62,22 @@ def item_phrases(texts: list[str | None], length: int = PHRASE_WORDS) -> tuple[n
     return np.concatenate(rows), np.concatenate(owners)
 
 
-def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """Postings of the given terms over all documents.
+def build_index(docs: DataFrame) -> DataFrame:
+    """Postings of all words over all documents.
 
     One row per shard and term holds `gaps`, the distances between the word
     positions of the term in the shard.  One row per shard without a term holds its
     doc_ids and, as gaps, the number of words of each document.
     """
-    terms = np.unique(terms)
 
     def run(batches):
         part, shard = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in text_slices(batch.column("text")):
                 words, found = _word_terms(piece)
-                place = np.minimum(np.searchsorted(terms, found), max(len(terms) - 1, 0))
-                positions = np.flatnonzero(terms[place] == found) if len(terms) else np.zeros(0, np.int64)
-                order = np.argsort(place[positions], kind="stable")
-                positions, used = positions[order], place[positions][order]
-                first = np.flatnonzero(np.diff(used, prepend=-1))
+                positions = np.argsort(found, kind="stable")
+                used = found[positions]
+                first = np.flatnonzero(np.append(True, used[1:] != used[:-1])) if len(used) else positions
                 gaps = np.diff(positions, prepend=0)
                 gaps[first] = positions[first]
                 own = batch.column("doc_id").slice(piece.first_row, piece.rows)
@@ -91,7 +91,7 @@ def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(len(first) + 1, key, np.int64)),
-                        pa.array([None, *terms[used[first]].tolist()], pa.int64()),
+                        pa.array([None, *used[first].tolist()], pa.int64()),
                         pa.concat_arrays([pa.array([sizes.tobytes()], pa.binary()), lists]),
                         pa.array([own.to_numpy(zero_copy_only=False).astype("<i8").tobytes(), *[None] * len(first)], pa.binary()),
                     ],
@@ -102,12 +102,16 @@ def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
 
 
 def _pairs(phrases, rarity, lists, size):
-    """Candidate (phrase, start) pairs from the postings of each phrase's rarest word, some at a time."""
-    rarest = np.argmin(rarity, axis=1)
-    for p, place in enumerate(rarest.tolist()):
-        starts = lists.get(int(phrases[p, place]))
-        if starts is not None:
-            starts = starts - place
+    """Candidate (phrase, start) pairs from the postings of each phrase's rarest words, some at a time.
+
+    A near match may lack one or two words, so as many more of the rarest that the corpus holds are looked up.
+    """
+    held = np.where(rarity > 0, rarity, np.inf)
+    rarest = np.argsort(held, axis=1, kind="stable")[:, :ANCHORS]
+    for p, places in enumerate(rarest.tolist()):
+        known = [(lists[term], k) for k in places if held[p, k] < np.inf and (term := int(phrases[p, k])) in lists]
+        if known:
+            starts = np.unique(np.concatenate([positions - k for positions, k in known]))
             yield p, starts[(starts >= 0) & (starts < size)]
 
 
@@ -118,7 +122,7 @@ def search_shard(phrases, rarity, lists, sizes, near_words=NEAR_WORDS, slack=NEA
     infinite where there is no term.  lists: word positions by term.  sizes: words of
     each document.  Returns (phrase, start, exact) arrays; a start counts words from
     the start of the shard.  A match is near when at least near_words of the phrase's words
-    stand within `slack` words of their place around its rarest word.
+    stand within `slack` words of their place, one of its three rarest exactly there.
     """
     size = int(sizes.sum())
     terms_at = np.zeros(size + 2 * phrases.shape[1] + 2 * slack, np.int64)
@@ -138,7 +142,7 @@ def search_shard(phrases, rarity, lists, sizes, near_words=NEAR_WORDS, slack=NEA
         inside = document[start] == document[ends]
         phrase, start = phrase[inside], start[inside]
         exact_phrase, exact_start = phrase, start
-        for k in range(1, phrases.shape[1]):
+        for k in range(phrases.shape[1]):
             place = order[exact_phrase, k]
             wanted = phrases[exact_phrase, place]
             same = (wanted == 0) | (terms_at[exact_start + place + slack] == wanted)
@@ -170,12 +174,14 @@ def search_shard(phrases, rarity, lists, sizes, near_words=NEAR_WORDS, slack=NEA
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _search_block(docs: DataFrame, items: list, length: int) -> DataFrame:
-    """Per document: n_words and the spans of exact and near matches of one block of items."""
+def _search_block(index: DataFrame, items: list, length: int) -> DataFrame:
+    """Per row of the documents: its place in the index, n_words and the spans of exact and near matches of one block of items."""
     names = [str(item_id) for item_id, _ in items]
     phrases, owners = item_phrases([text for _, text in items], length)
-    index = materialize(build_index(docs, phrases[phrases != 0]), "phrase-index")
-    totals = dict(index.where("term is not null").groupBy("term").agg(F.sum(F.length("gaps") / 4)).collect())
+    wanted = np.unique(phrases[phrases != 0])
+    terms = index.sparkSession.createDataFrame(pa.table({"term": pa.array(wanted, pa.int64())}))
+    postings = index.join(terms, "term", "left_semi").select(*index.columns)
+    totals = dict(postings.groupBy("term").agg(F.sum(F.length("gaps") / 4)).collect())
     rarity = np.where(phrases == 0, np.inf, np.array([totals.get(t, 0.0) for t in phrases.ravel().tolist()]).reshape(phrases.shape))
 
     def run(table: pa.Table) -> pa.Table:
@@ -195,16 +201,17 @@ def _search_block(docs: DataFrame, items: list, length: int) -> DataFrame:
         for r, p, s, e in zip(row.tolist(), phrase.tolist(), (start - borders[row]).tolist(), exact.tolist(), strict=True):
             spans[r].append({"item_id": names[owners[p]], "start": s, "stop": s + int(n[p]), "exact": e})
         span = pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("exact", pa.bool_())])
-        return pa.table({"doc_id": pa.array(ids), "n_words": pa.array(sizes), "spans": pa.array(spans, pa.list_(span))})
+        place = {"shard": pa.array(np.full(len(ids), rows["shard"][0])), "row": pa.array(np.arange(len(ids)))}
+        return pa.table(place | {"doc_id": pa.array(ids), "n_words": pa.array(sizes), "spans": pa.array(spans, pa.list_(span))})
 
-    schema = "doc_id long, n_words long, spans array<struct<item_id:string,start:long,stop:long,exact:boolean>>"
-    return index.groupBy("shard").applyInArrow(run, schema)
+    schema = "shard long, row long, doc_id long, n_words long, spans array<struct<item_id:string,start:long,stop:long,exact:boolean>>"
+    return index.where("term is null").unionByName(postings).groupBy("shard").applyInArrow(run, schema)
 
 
 def find_items(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """Where the phrases of benchmark items occur in documents.
 
-    docs has doc_id and text, items item_id and text.  Returns one row per document: doc_id,
+    docs has doc_id and text, items item_id and text.  Returns one row per row of docs: doc_id,
     n_words, and spans, an array of (item_id, start, stop, exact) in words of the
     document.  Words are runs of digits, letters and characters beyond ASCII, compared
     with A-Z in lower case.  A null text has no words; items with a null id or text are left out;
@@ -215,13 +222,14 @@ def find_items(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) ->
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(total / ITEM_BLOCK_BYTES))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    index = materialize(build_index(docs), "phrase-index")
     found = None
     for k in range(blocks):
-        part = _search_block(docs, items.where(block == k).collect(), length)
+        part = _search_block(index, items.where(block == k).collect(), length)
         found = part if found is None else found.unionByName(part)
-    if blocks == 1:
-        return found
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+    if blocks > 1:
+        found = found.groupBy("shard", "row", "doc_id", "n_words").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return found.select("doc_id", "n_words", "spans")
 
 
 def covered(spans) -> F.Column:
