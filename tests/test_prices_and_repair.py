@@ -87,6 +87,8 @@ def test_what_can_be_repaired(spark, value, price, volume, reason):
 def test_a_second_repair_run_publishes_nothing(spark, data_root, tmp_path):
     base = os.path.join(data_root, "odd")
     first = streams.tick_quarantine_replay(spark, base, str(tmp_path)).collect()
+    bad = tick_jobs.tick_bad_records(spark, base).count()
+    assert bad == sum(spark.read.parquet(str(tmp_path / name)).count() for name in ("ticks", "quarantine"))
     written = sorted(str(p) for p in tmp_path.rglob("*.parquet"))
     again = streams.tick_quarantine_replay(spark, base, str(tmp_path)).collect()
     assert first and sorted(map(str, first)) == sorted(map(str, again))

@@ -159,6 +159,10 @@ def tick_quarantine_replay(spark: SparkSession, base_dir: str, work_dir: str | N
     run = (done.agg(F.max(sinks.BATCH_COL)).first()[0] or 0) + 1
     repaired = judged.where("reason is null")
     fresh = materialize(repaired.join(done, MG.POSITION, "left_anti"), "repaired-ticks")
+    kept = sinks.read_table(spark, left_dir, ST.BAD_RECORD_SCHEMA)
+    unrepaired = judged.where("reason is not null").join(kept, MG.POSITION, "left_anti").select(*schemas.BAD_RECORD_COLUMNS)
+    if not unrepaired.isEmpty():
+        sinks.write_batch(unrepaired, left_dir, (kept.agg(F.max(sinks.BATCH_COL)).first()[0] or 0) + 1)
     if not fresh.isEmpty():
         placed = materialize(RP.place_repaired(repaired, marked), "placed-ticks")
         changed = placed.join(fresh, MG.POSITION, "left_semi")
@@ -166,7 +170,6 @@ def tick_quarantine_replay(spark: SparkSession, base_dir: str, work_dir: str | N
         measures = [F.col(name) for name in schemas.SUMMARY_COLUMNS]
         reissued = reissued.withColumns({"key": F.col("symbol"), "value": J.summary_json(*measures)})
         sinks.write_batch(reissued, log_dir, run)
-        sinks.write_batch(judged.where("reason is not null").select(*schemas.BAD_RECORD_COLUMNS), left_dir, 0)
         # The repaired ticks go last: a run that stops before has published nothing that a later one would miss.
         nothing = {"symbol": F.lit(None).cast("string"), "quote_ts": F.lit(None).cast("timestamp")}
         sinks.write_batch(fresh.withColumns(nothing).select(*schemas.TICK_COLUMNS), ticks_dir, run)
