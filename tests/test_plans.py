@@ -1,10 +1,11 @@
-"""Plan checks: the batch summary stays in the JVM and never funnels into one partition."""
+"""Plan checks: the batch summary stays in the JVM, and no step funnels into one partition or one task per log partition."""
 
 import os
 import re
 
 import pytest
 
+from tickflow.operators import decode
 from tickflow.plans.catalog import JOBS
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
@@ -31,3 +32,16 @@ def test_scans_read_only_needed_columns(spark, data_root):
     read_schemas = re.findall(r"ReadSchema: (struct<[^ ]*>)", plan)
     assert read_schemas
     assert all("value" not in r for r in read_schemas)
+
+
+@pytest.mark.parametrize("name", ["price_move_alerts"])
+def test_no_task_reads_a_whole_log_partition(spark, data_root, monkeypatch, name):
+    plans, decode_tick_log = [], decode.decode_tick_log
+
+    def noted(log, *args):
+        plans.append(_plan(log))
+        return decode_tick_log(log, *args)
+
+    monkeypatch.setattr(decode, "decode_tick_log", noted)
+    JOBS[name](spark, os.path.join(data_root, "odd"))
+    assert plans and not any(re.search(r"hashpartitioning\(log_partition#\d+, \d+\)", plan) for plan in plans)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.timecols import window_end, window_start
-from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk
+from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk, with_partition_state
 
 WINDOW_SECONDS = 300
 
@@ -90,7 +90,7 @@ def mark_late(
         ticks = ticks.withColumn(CHUNK, offset_chunk(F.col(order_col), chunk_size)).repartition(partition_col, CHUNK)
     timed = chunked_running_max(ticks, [partition_col], order_col, time_col, "stream_time")
     if clocks is not None:
-        timed = timed.join(clocks.select(partition_col, "clock"), partition_col, "left")
+        timed = with_partition_state(timed, clocks.select(partition_col, "clock"), partition_col)
         timed = timed.withColumn("stream_time", F.greatest("stream_time", "clock")).drop("clock")
     start = window_start(F.col(time_col), size_seconds)
     return (

@@ -22,6 +22,15 @@ def offset_chunk(order: Column, chunk_size: int) -> Column:
     return F.floor(order / F.lit(chunk_size)).cast("bigint")
 
 
+def with_partition_state(records: DataFrame, state: DataFrame, partition_col: str = "log_partition") -> DataFrame:
+    """Add what state holds of each record's log partition (null where it holds nothing).
+
+    state has one row per log partition, so it is broadcast.  A shuffle join on the log partition alone would bring a whole
+    log partition into one task.
+    """
+    return records.join(F.broadcast(state), partition_col, "left")
+
+
 def distinct_positions(
     log: DataFrame,
     chunk_size: int = DEFAULT_CHUNK_SIZE,

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tickflow.operators import decode as D
 from tickflow.operators.lateness import mark_late
+from tickflow.operators.positions import with_partition_state
 from tickflow.operators.prices import of_watched, priced_ticks
 from tickflow.sources import sinks
 from tickflow.sources.tables import spread
@@ -87,7 +88,7 @@ def price_move_alerts(
     def write(batch: DataFrame, batch_id: int) -> None:
         clocks = P.read_state(spark, clocks_dir, CLOCK_SCHEMA, batch_id)
         bases = P.read_state(spark, bases_dir, HELD_SCHEMA, batch_id)
-        placed = spread(batch).join(clocks.select("log_partition", "last_offset"), "log_partition", "left")
+        placed = with_partition_state(spread(batch), clocks.select("log_partition", "last_offset"))
         decoded = D.decode_tick_log(placed.where("last_offset is null or log_offset > last_offset").drop("last_offset")).persist()
         try:
             marked = mark_late(D.keyed_ticks(decoded), clocks=clocks)
