@@ -1,13 +1,16 @@
 """Plan checks: the batch summary stays in the JVM, and no step funnels into one partition or one task per log partition."""
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
+from tickflow import schemas
 from tickflow.operators import decode
 from tickflow.plans.catalog import JOBS
 
+NOON = dt.datetime(2026, 3, 2, 12, 0)
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
 
@@ -34,8 +37,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert all("value" not in r for r in read_schemas)
 
 
-@pytest.mark.parametrize("name", ["price_move_alerts"])
-def test_no_task_reads_a_whole_log_partition(spark, data_root, monkeypatch, name):
+@pytest.mark.parametrize("name", ["price_move_alerts", "tick_stream_to_summary_log"])
+def test_no_task_reads_a_whole_log_partition(spark, tmp_path, monkeypatch, name):
+    # ticks made up for this test
+    rows = [("A", f'{{"price": {100 + 5 * i}}}', i % 2, i, NOON) for i in range(6)]
+    spark.createDataFrame(rows, schemas.LOG_ENVELOPE).write.parquet(str(tmp_path / "tick_log.parquet"))
+    spark.createDataFrame([("A", "A Ltd", "X", NOON)], schemas.WATCHLIST).write.parquet(str(tmp_path / "watchlist.parquet"))
     plans, decode_tick_log = [], decode.decode_tick_log
 
     def noted(log, *args):
@@ -43,5 +50,5 @@ def test_no_task_reads_a_whole_log_partition(spark, data_root, monkeypatch, name
         return decode_tick_log(log, *args)
 
     monkeypatch.setattr(decode, "decode_tick_log", noted)
-    JOBS[name](spark, os.path.join(data_root, "odd"))
+    assert JOBS[name](spark, str(tmp_path)).count() > 0
     assert plans and not any(re.search(r"hashpartitioning\(log_partition#\d+, \d+\)", plan) for plan in plans)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickflow.operators.positions import with_partition_state
+
 SPAN_SCHEMA = T.StructType(
     [
         T.StructField("log_partition", T.IntegerType()),
@@ -44,7 +46,7 @@ def unseen(records: DataFrame, spans: DataFrame, positions: DataFrame, order_col
     spans: SPAN_SCHEMA; positions: all stored positions, read only if some record lies inside its partition's span.
     """
     within = F.coalesce(F.col(order_col).between(F.col("first_offset"), F.col("last_offset")), F.lit(False))
-    placed = records.join(spans.select(*SPAN_SCHEMA.fieldNames()), "log_partition", "left").withColumn("_within", within)
+    placed = with_partition_state(records, spans.select(*SPAN_SCHEMA.fieldNames())).withColumn("_within", within)
     low, high = placed.where("_within").agg(F.min(order_col), F.max(order_col)).first()
     if low is None:
         return records

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tickflow import schemas
 from tickflow.operators import quotes as Q
 from tickflow.operators.lateness import chunked_running
-from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk
+from tickflow.operators.positions import CHUNK, DEFAULT_CHUNK_SIZE, offset_chunk, with_partition_state
 from tickflow.sources import sinks
 from tickflow.streaming import progress as P
 from tickflow.streaming.runner import run_stream
@@ -50,7 +50,7 @@ QUOTE_REJECT_SCHEMA = T.StructType(
 def with_offsets(ticks: DataFrame, ends: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Add log_offset: the next offsets of each log partition (ends: END_SCHEMA), in seq order and without gaps."""
     one = ticks.withColumns({"_one": F.lit(1), CHUNK: offset_chunk(F.col("seq"), chunk_size)})
-    ranked = chunked_running(one, ["log_partition"], ["seq"], "_one", "_rank", how="sum").join(ends, "log_partition", "left")
+    ranked = with_partition_state(chunked_running(one, ["log_partition"], ["seq"], "_one", "_rank", how="sum"), ends)
     offset = F.coalesce("next_offset", F.lit(0)) + F.col("_rank") - 1
     return ranked.withColumn("log_offset", offset.cast("long")).select(*ticks.columns, "log_offset")
 

@@ -12,6 +12,7 @@ from tickflow.functions import jsoncodec as J
 from tickflow.operators import decode as D
 from tickflow.operators import readers as R
 from tickflow.operators import summarylog as M
+from tickflow.operators.positions import with_partition_state
 from tickflow.sources import sinks
 from tickflow.streaming.runner import run_stream
 
@@ -89,7 +90,7 @@ def summary_log_to_feed(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         mine = sinks.read_table(spark, commits_dir, COMMIT_SCHEMA, batch_id).drop(sinks.BATCH_COL)
-        begun = batch.join(starts, "log_partition", "left").where("log_offset >= coalesce(next_offset, 0)").drop("next_offset")
+        begun = with_partition_state(batch, starts).where("log_offset >= coalesce(next_offset, 0)").drop("next_offset")
         updates = M.summary_table(M.decode_summary_log(begun))
         low, high = batch.agg(F.min("log_offset"), F.max("log_offset")).first()
         delivered = sinks.read_table(spark, feed_dir, FEED_SCHEMA, batch_id).where(F.col("log_offset").between(low, high))

@@ -19,6 +19,7 @@ from tickflow import schemas
 from tickflow.functions import jsoncodec as J
 from tickflow.operators import decode as D
 from tickflow.operators.lateness import WINDOW_SECONDS, mark_late
+from tickflow.operators.positions import with_partition_state
 from tickflow.operators.summary import keyed_by_record_key
 from tickflow.operators.windowfold import CARRIED, changelog_windows
 from tickflow.sources import sinks
@@ -165,8 +166,7 @@ def tick_stream_to_summary_log(
     def write(batch: DataFrame, batch_id: int) -> None:
         clocks = P.read_state(spark, clocks_dir, CLOCK_SCHEMA, batch_id)
         windows = P.read_state(spark, windows_dir, WINDOW_SCHEMA, batch_id)
-        ends = clocks.select("log_partition", "last_offset")
-        placed = spread(batch).join(ends, "log_partition", "left")
+        placed = with_partition_state(spread(batch), clocks.select("log_partition", "last_offset"))
         behind = placed.where("log_offset <= last_offset").drop("last_offset")
         if behind.select(*POSITION).isEmpty():
             behind = spark.createDataFrame([], schemas.LOG_ENVELOPE)
@@ -197,7 +197,7 @@ def tick_stream_to_summary_log(
             written = sinks.read_table(spark, updates_dir, UPDATE_SCHEMA).where(F.col(sinks.BATCH_COL) == batch_id)
             touched = last_update_per_window(written).select(*WINDOW_SCHEMA.fieldNames())
             held = touched.unionByName(windows.join(touched, ["symbol", "window_start"], "left_anti").select(*WINDOW_SCHEMA.fieldNames()))
-            P.write_state(held.join(reached, "log_partition").where("window_end > clock").drop("clock"), windows_dir, batch_id)
+            P.write_state(with_partition_state(held, reached).where("window_end > clock").drop("clock"), windows_dir, batch_id)
         finally:
             marked.unpersist()
             decoded.unpersist()
