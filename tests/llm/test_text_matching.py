@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.llm import near_duplicates, phrase_index, repeat_index
 
@@ -74,6 +75,22 @@ def test_repeated_strings_against_every_window(spark, monkeypatch, crowded):
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == (len(body), sum(gone), spans, kept), i
 
 
+def test_rows_of_a_common_string_are_dealt_out(spark, monkeypatch):
+    """Lines of one character are a single string over and over; no task may hold all places of it."""
+    monkeypatch.setattr(repeat_index, "CROWDED_BYTES", 100)
+    docs = spark.createDataFrame([(i, "-" * (900 + i)) for i in range(30)], DOCS).repartition(4)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sizes = [r["count"] for r in repeat_index.repeated_parts(docs, 40).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) > 20_000 and max(sizes) < sum(sizes) / 2
+
+
 @pytest.mark.parametrize(("similarity", "block"), [(80, 1000), (85, 5)])
 def test_near_duplicates_against_all_pairs(spark, monkeypatch, similarity, block):
     monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", block)
